@@ -1,0 +1,31 @@
+"""Join helpers with a checked broadcast.
+
+A side is broadcast only after counting it against a row bound; beyond the
+bound the plain DataFrame is returned and Spark plans a shuffle join, where
+adaptive execution may still switch to a broadcast from runtime sizes and
+split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS_CONF = "millrace.broadcast.maxRows"
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
+    when the side turns out to be large.
+    """
+    bound = max_rows if max_rows is not None else broadcast_limit(df)
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df
