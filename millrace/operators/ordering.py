@@ -37,3 +37,26 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     return (tagged.join(F.broadcast(offsets), "_pid")
             .select(*[F.col(c) for c in df.columns],
                     (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).alias(name)))
+
+
+def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this row and every row before it in ``order``.
+
+    Rows are range-sorted and checkpointed with their partition index; each
+    sorted partition computes its own running sum, and a table with one row
+    per partition adds the totals of the partitions before it.  ``order``
+    must be a total order.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = (df.orderBy(*order)
+              .select("*", F.spark_partition_id().alias("_pid"),
+                      F.monotonically_increasing_id().alias("_mid"))
+              .checkpoint(eager=True))
+    in_part = (Window.partitionBy("_pid").orderBy("_mid")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = tagged.groupBy("_pid").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    return (tagged.withColumn("_run", F.sum(value).over(in_part))
+            .join(F.broadcast(offsets), "_pid")
+            .select(*[F.col(c) for c in df.columns], (F.col("_offset") + F.col("_run")).alias(name)))
