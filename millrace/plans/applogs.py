@@ -72,6 +72,16 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         parsed.alias("parsed"))
 
 
+def parse_record_headers(lines: DataFrame) -> DataFrame:
+    """Lines that open a record, with time, level, thread, logger and message."""
+    heads = lines.filter(F.col("line").rlike(RECORD_START))
+    g = {n: F.regexp_extract("line", RECORD_START, i + 1)
+         for i, n in enumerate(["ts", "level", "thread", "logger", "message"])}
+    return heads.select("file_name", "line_no", parse_utc(g["ts"], "yyyy-MM-dd HH:mm:ss,SSS").alias("ts"),
+                        g["level"].alias("level"), g["thread"].alias("thread"), g["logger"].alias("logger"),
+                        g["message"].alias("message"))
+
+
 def logger_routes(loggers: DataFrame, config: DataFrame) -> DataFrame:
     """Effective level and destinations of each distinct logger name.
 

@@ -37,7 +37,11 @@ def parse_request_lines(lines: DataFrame) -> DataFrame:
     method (before the first space), protocol (after the last space) and
     path (in between).
     """
-    d = lines.dropDuplicates(["file_name", "line_no"])
+    return parse_request_fields(lines.dropDuplicates(["file_name", "line_no"]))
+
+
+def parse_request_fields(d: DataFrame) -> DataFrame:
+    """Parse every request line as it comes (no de-duplication); see ``parse_request_lines``."""
     g = {name: F.regexp_extract("line", REQUEST_LINE, i + 1) for i, name in enumerate(REQUEST_FIELDS)}
     ts = F.try_to_timestamp(g["time"], F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
     status = g["status"].try_cast("int")
