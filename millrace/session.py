@@ -31,6 +31,10 @@ def build_session(master: str | None = None, app_name: str = "millrace",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Broadcast only on sizes measured at run time (adaptive execution),
+        # never on the planner's estimates; explicit hints come after a row count.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
