@@ -131,14 +131,18 @@ def clean_lines(order_line_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep each order's latest landing of lines and validate every line.
 
     A later landing (greater _batch_id) replaces all of an order's lines.
-    Rows equal apart from _landed_at count once; the distinct reuses the
-    window's clustering on order_id, so there is a single exchange.
+    Each order's latest batch is a partial aggregate joined back on
+    order_id; rows equal apart from _landed_at count once.  The lines are
+    shuffled once, by order_id, and the de-duplication and the later join
+    with orders reuse that clustering.
     Returns (accepted, quarantined).
     """
-    by_order = Window.partitionBy("order_id")
-    latest = (order_line_feed
-              .withColumn("_latest", F.max("_batch_id").over(by_order))
-              .filter(F.col("_batch_id") == F.col("_latest"))
+    newest = (order_line_feed.groupBy("order_id")
+              .agg(F.max("_batch_id").alias("_latest")))
+    # ">=" (equal to the maximum) stays a filter; "==" would become a second
+    # join key and force a shuffle on (order_id, _batch_id).
+    latest = (order_line_feed.join(newest, "order_id")
+              .filter(F.col("_batch_id") >= F.col("_latest"))
               .drop("_latest", "_landed_at")
               .distinct())
     judged = latest.withColumn("reasons", reasons(*line_field_checks()))
@@ -316,12 +320,17 @@ def status_pivot(orders: DataFrame) -> DataFrame:
 def product_pairs(sales: DataFrame, min_orders: int = 2) -> DataFrame:
     """Orders holding each pair of different products, pairs in >= min_orders orders.
 
-    Each order is reduced to its distinct products first; pairs are formed by
-    a self-join on order_id restricted to product_a < product_b, so only the
-    pairs an order really holds are produced.
+    Each order is reduced to its distinct products, and products found in
+    fewer than ``min_orders`` orders are dropped since no pair with them can
+    qualify; pairs are formed by a self-join on order_id restricted to
+    product_a < product_b, so only the pairs an order really holds are
+    produced.
     """
     basket = (sales.filter(F.col("order_year").isNotNull())
               .select("order_id", "product_id").distinct())
+    frequent = (basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") >= min_orders).select("product_id"))
+    basket = basket.join(frequent, "product_id", "left_semi")
     a = basket.select("order_id", F.col("product_id").alias("product_a"))
     b = basket.select("order_id", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
