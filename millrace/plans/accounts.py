@@ -142,6 +142,26 @@ def as_of_attach(orders: DataFrame, intervals: DataFrame) -> DataFrame:
         F.coalesce(inside, F.lit(False)).alias("matched"))
 
 
+def segment_moves(intervals: DataFrame) -> DataFrame:
+    """Accounts moving between segments, per UTC month of the move.
+
+    Segments are compared trimmed and lower-cased (empty is null).  A move is
+    an interval that starts exactly where the account's previous interval
+    ended with a different segment; an account re-created after a delete
+    does not move.
+    """
+    seg = F.lower(F.trim("segment"))
+    w = Window.partitionBy("account_id").orderBy("valid_from", "_version")
+    steps = intervals.select(
+        "account_id", "valid_from", F.when(F.length(seg) > 0, seg).alias("to_segment"),
+        F.lag(F.when(F.length(seg) > 0, seg)).over(w).alias("from_segment"),
+        F.lag("valid_to").over(w).alias("_prev_end"))
+    moves = steps.filter((F.col("_prev_end") == F.col("valid_from"))
+                         & ~F.col("from_segment").eqNullSafe(F.col("to_segment")))
+    return (moves.groupBy(F.trunc(utc_date("valid_from"), "month").alias("month"), "from_segment", "to_segment")
+            .agg(F.count_distinct("account_id").alias("n_accounts"), F.count(F.lit(1)).alias("n_moves")))
+
+
 def arrival_report(changelog: DataFrame) -> DataFrame:
     """Delivery delay and out-of-order arrivals per UTC commit date.
 
@@ -201,6 +221,12 @@ def point_in_time_order_accounts(spark: SparkSession, source_dir: str) -> DataFr
     return as_of_attach(orders.filter(F.col("account_id").isNotNull()), scd2_intervals(history))
 
 
+def segment_migration_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts moving between segments per month, from the account dimension."""
+    history = history_frame(spark, source_dir, fresh_location(spark, "account_history"))
+    return segment_moves(scd2_intervals(history))
+
+
 def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inserted, updated and deleted accounts between snapshot and merged state."""
     accounts, changelog = _inputs(spark, source_dir)
@@ -459,3 +485,12 @@ s AS (SELECT order_id, lower(trim(order_status)) AS st,
 SELECT prev AS from_status, st AS to_status, count(*) AS n_transitions,
        count(DISTINCT order_id) AS n_orders
 FROM s WHERE rn > 1 GROUP BY 1, 2"""
+
+SEGMENT_MIGRATION_SQL = "WITH " + SCD2_CTE + """,
+st AS (SELECT account_id, valid_from, nullif(lower(trim(segment)), '') AS to_segment,
+              lag(nullif(lower(trim(segment)), '')) OVER w AS from_segment, lag(valid_to) OVER w AS prev_end
+       FROM scd2 WINDOW w AS (PARTITION BY account_id ORDER BY valid_from, _version))
+SELECT CAST(date_trunc('month', CAST(timezone('UTC', valid_from) AS DATE)) AS DATE) AS month,
+       from_segment, to_segment, count(DISTINCT account_id) AS n_accounts, count(*) AS n_moves
+FROM st WHERE prev_end = valid_from AND from_segment IS DISTINCT FROM to_segment
+GROUP BY ALL"""

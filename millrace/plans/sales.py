@@ -338,6 +338,22 @@ def product_pairs(sales: DataFrame, min_orders: int = 2) -> DataFrame:
             .filter(F.col("n_orders") >= min_orders))
 
 
+def store_shares(sales: DataFrame) -> DataFrame:
+    """Each store's orders, revenue and share of its currency's revenue per month.
+
+    Revenue is summed per (currency, month, store) with partial aggregation,
+    so the store holding a fifth of all orders never gathers in one task;
+    the share window then runs over one row per store.
+    """
+    per_store = (sales.filter(F.col("order_year").isNotNull())
+                 .groupBy("currency", F.trunc("order_date", "month").alias("month"), "store_code")
+                 .agg(F.count_distinct("order_id").alias("n_orders"), F.sum("revenue").alias("_rev")))
+    total = F.sum("_rev").over(Window.partitionBy("currency", "month"))
+    return per_store.select(
+        "currency", "month", "store_code", "n_orders", round_money(F.col("_rev")).alias("revenue"),
+        (F.col("_rev").cast("double") / total.cast("double")).alias("revenue_share"))
+
+
 def changed_group_refresh(old_gold: DataFrame, old_sales: DataFrame,
                           new_sales: DataFrame) -> DataFrame:
     """Recompute only gold groups touched by changed silver lines.
@@ -428,6 +444,11 @@ def product_pair_counts(spark: SparkSession, source_dir: str, min_orders: int =
     return product_pairs(silver_sales_frame(spark, source_dir), min_orders)
 
 
+def store_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue share of every store within its currency."""
+    return store_shares(silver_sales_frame(spark, source_dir))
+
+
 def gold_incremental_refresh(spark: SparkSession, source_dir: str, split_batch: int = 100,
                              root: str | None = None) -> DataFrame:
     """Refresh gold built from batches before ``split_batch`` with all batches."""
@@ -598,3 +619,12 @@ basket AS (SELECT DISTINCT order_id, product_id FROM silver_sales WHERE order_ye
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_orders
 FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.product_id < b.product_id
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+STORE_SHARE_SQL = "WITH " + SILVER_SALES_CTE + """,
+per_store AS (
+  SELECT currency, CAST(date_trunc('month', order_date) AS DATE) AS month, store_code,
+         count(DISTINCT order_id) AS n_orders, sum(revenue) AS rev
+  FROM silver_sales WHERE order_year IS NOT NULL GROUP BY ALL)
+SELECT currency, month, store_code, n_orders, CAST(round(rev, 4) AS DECIMAL(30,4)) AS revenue,
+       CAST(rev AS DOUBLE) / CAST(sum(rev) OVER (PARTITION BY currency, month) AS DOUBLE) AS revenue_share
+FROM per_store"""
