@@ -31,10 +31,12 @@ def build_session(master: str | None = None, app_name: str = "millrace",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.sources.partitionOverwriteMode": "static",
-        # Broadcast only on sizes measured at run time (adaptive execution),
-        # never on the planner's estimates; explicit hints come after a row count.
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+        # Automatic broadcasts are bounded twice: the planner's size comes from
+        # the files on disk (filters and aggregates never shrink it), and
+        # adaptive execution re-checks the measured size of the built side.
+        # Explicit broadcast hints are only given after a row count.
+        "spark.sql.autoBroadcastJoinThreshold": "10MB",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
