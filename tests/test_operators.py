@@ -260,3 +260,31 @@ def test_order_version_conflict_is_quarantined(spark):
     assert quarantined.collect()[0]["reasons"] == ["conflict"]
     accepted, _ = sales.clean_orders(spark.createDataFrame([base, base], schema))
     assert accepted.count() == 1
+
+
+def test_file_layout_rewrites(spark, tmp_path):
+    from millrace.operators import layout
+    df = spark.range(0, 500).select(F.col("id"), (F.col("id") % 7).alias("k"))
+    out = layout.rewrite_as_files(df, str(tmp_path / "n"), 4)
+    files = layout.rows_per_file(spark, str(tmp_path / "n")).collect()
+    assert len(files) == 4 and sum(r["n_rows"] for r in files) == 500
+    grouped = layout.rewrite_as_files(df, str(tmp_path / "g"), 3, by=["k"])
+    per_key = (grouped.select("k", F.col("_metadata.file_path").alias("f")).groupBy("k")
+               .agg(F.count_distinct("f").alias("n")).collect())
+    assert all(r["n"] == 1 for r in per_key)
+    assert sorted(out.collect()) == sorted(df.collect())
+    df.repartition(50).write.parquet(str(tmp_path / "small"))
+    compacted = layout.compact(spark, str(tmp_path / "small"), str(tmp_path / "big"), rows_per_file=120)
+    sizes = [r["n_rows"] for r in layout.rows_per_file(spark, str(tmp_path / "big")).collect()]
+    assert max(sizes) <= 120 and len(sizes) < 50
+    assert sorted(compacted.collect()) == sorted(df.collect())
+
+
+def test_file_statistics_sum_to_table(spark, tmp_path):
+    schema = ("connection_id string, sampled_at timestamp, queued_count long, queued_bytes long")
+    rows = [("c", at(i), i, None if i % 3 == 0 else i) for i in range(30)]
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(str(tmp_path / "q"))
+    stats = queues.file_stats(spark, str(tmp_path / "q")).collect()
+    assert sum(r["n_rows"] for r in stats) == 30
+    assert sum(r["n_null_queued_bytes"] for r in stats) == 10
+    assert min(r["min_queued_count"] for r in stats) == 0 and max(r["max_queued_count"] for r in stats) == 29
