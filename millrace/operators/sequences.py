@@ -55,3 +55,34 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], valu
             .join(carried, [KEY, BUCKET])
             .withColumn(name, F.coalesce("_in", "_carry"))
             .drop("_in", "_carry", KEY, BUCKET))
+
+
+def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
+                    bucket: Column, name: str, following: bool = False) -> DataFrame:
+    """Add ``name``: a struct of ``values`` from the key's previous row (or next, with ``following``).
+
+    Null for a key's first (or last) row.  Inside (key, bucket) a window
+    lag or lead finds the neighbour; at a bucket's edge it comes from the
+    nearest non-empty bucket's last (or first) row, carried over a summary
+    with one row per key and bucket.
+    """
+    b = _prepare(df, keys, bucket)
+    packed = F.struct(*[F.col(v) for v in values])
+    rank = F.struct(*[F.col(c) for c in order])
+    within = Window.partitionBy(KEY, BUCKET).orderBy(*order)
+    edge = (F.min_by(packed, rank) if following else F.max_by(packed, rank)).alias("_edge")
+    summary = b.groupBy(KEY, BUCKET).agg(edge)
+    across = Window.partitionBy(KEY).orderBy(BUCKET)
+    if following:
+        frame = across.rowsBetween(1, Window.unboundedFollowing)
+        carried = F.first("_edge", ignorenulls=True).over(frame)
+        near = F.lead(packed).over(within)
+    else:
+        frame = across.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.last("_edge", ignorenulls=True).over(frame)
+        near = F.lag(packed).over(within)
+    edges = summary.select(KEY, BUCKET, carried.alias("_carry"))
+    return (b.withColumn("_near", near)
+            .join(edges, [KEY, BUCKET])
+            .withColumn(name, F.coalesce("_near", "_carry"))
+            .drop("_near", "_carry", KEY, BUCKET))

@@ -7,8 +7,9 @@ dimension, read past states, and measure delivery lateness.
 
 Scale notes.  The current state is one ``max(struct)`` aggregate per account
 (combined map-side).  Global version numbers come from a distributed sort
-with per-partition offsets, never a single-task window.  Per-account
-windows only look at one account's changes.  The point-in-time join is an
+with per-partition offsets, never a single-task window.  The previous and
+next change of an account are found inside buckets of versions and carried
+across bucket edges, so a very busy account does not land in one task.  The point-in-time join is an
 as-of merge of orders and interval starts on one sorted stream per account,
 so it never pairs every order with every interval.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from millrace.functions.timeparts import parse_utc, seconds_between, utc_date
 from millrace.operators import changes
 from millrace.operators.ordering import global_position
+from millrace.operators.sequences import neighbor_values
 from millrace.plans.sales import clean_orders
 from millrace.session import fresh_location
 from millrace.sources.tables import source_table, store_and_read
@@ -28,6 +30,9 @@ from millrace.sources.tables import source_table, store_and_read
 ATTRS = ["full_name", "email", "country_code", "segment"]
 ACCOUNT_COLUMNS = ["account_id", *ATTRS, "created_at", "updated_at"]
 HISTORY_COLUMNS = ["account_id", "_version", "_op", "_changed_at", "_change_id", *ATTRS]
+# Per-account neighbours are found inside buckets of this many versions, so
+# an account with very many changes is spread over many tasks.
+VERSIONS_PER_BUCKET = 100_000
 
 
 def distinct_changes(changelog: DataFrame) -> DataFrame:
@@ -72,10 +77,11 @@ def build_history(accounts: DataFrame, changelog: DataFrame) -> DataFrame:
     numbered = global_position(distinct_changes(changelog),
                                [F.col("committed_at"), F.col("change_id")], "_version")
     in_snapshot = accounts.select("account_id", F.lit(True).alias("_in_snapshot"))
-    w = Window.partitionBy("account_id").orderBy("_version")
-    prev_op = F.lag("op").over(w)
-    c = numbered.join(in_snapshot, "account_id", "left")
-    present_before = F.when(prev_op.isNull(), F.col("_in_snapshot").isNotNull()).otherwise(prev_op != "delete")
+    c = neighbor_values(numbered.join(in_snapshot, "account_id", "left"), ["account_id"], ["_version"],
+                        ["op"], F.floor(F.col("_version") / VERSIONS_PER_BUCKET), "_prev")
+    prev_op = F.col("_prev.op")
+    present_before = (F.when(F.col("_prev").isNull(), F.col("_in_snapshot").isNotNull())
+                      .otherwise(prev_op != "delete"))
     with_op = c.withColumn("_present", present_before).withColumn(
         "_op", F.when(F.col("op") == "delete", F.when(F.col("_present"), F.lit("delete")))
         .when(~F.col("_present"), F.lit("insert")).otherwise(F.lit("update")))
@@ -98,15 +104,17 @@ def scd2_intervals(history: DataFrame) -> DataFrame:
     absence or differs (null-safe) in some attribute from the open one; an
     interval ends at the next opening or delete.
     """
-    w = Window.partitionBy("account_id").orderBy("_version")
+    bucket = F.floor(F.col("_version") / VERSIONS_PER_BUCKET)
+    prev = neighbor_values(history, ["account_id"], ["_version"], ["_op", *ATTRS], bucket, "_prev")
     same = F.lit(True)
     for a in ATTRS:
-        same = same & F.col(a).eqNullSafe(F.lag(a).over(w))
-    prev_op = F.lag("_op").over(w)
-    opens = (F.col("_op") != "delete") & (prev_op.isNull() | (prev_op == "delete") | ~same)
-    bounds = history.withColumn("_opens", opens).filter(F.col("_opens") | (F.col("_op") == "delete"))
-    valid_to = F.lead("_changed_at").over(w)
-    return (bounds.withColumn("valid_to", valid_to).filter("_opens")
+        same = same & F.col(a).eqNullSafe(F.col(f"_prev.{a}"))
+    prev_op = F.col("_prev._op")
+    opens = (F.col("_op") != "delete") & (F.col("_prev").isNull() | (prev_op == "delete") | ~same)
+    bounds = prev.withColumn("_opens", opens).filter(F.col("_opens") | (F.col("_op") == "delete"))
+    ends = neighbor_values(bounds, ["account_id"], ["_version"], ["_changed_at"], bucket, "_next",
+                           following=True)
+    return (ends.withColumn("valid_to", F.col("_next._changed_at")).filter("_opens")
             .select("account_id", F.col("_changed_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), *ATTRS, "_version"))
 

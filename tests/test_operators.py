@@ -288,3 +288,17 @@ def test_file_statistics_sum_to_table(spark, tmp_path):
     assert sum(r["n_rows"] for r in stats) == 30
     assert sum(r["n_null_queued_bytes"] for r in stats) == 10
     assert min(r["min_queued_count"] for r in stats) == 0 and max(r["max_queued_count"] for r in stats) == 29
+
+
+def test_neighbor_values_across_buckets(spark):
+    from millrace.operators.sequences import neighbor_values
+    rows = [("a", v, f"x{v}") for v in (1, 2, 5, 9, 10)] + [(None, 3, "n3"), (None, 4, None), ("b", 6, "y6")]
+    df = spark.createDataFrame(rows, "k string, v long, s string")
+    bucket = F.floor(F.col("v") / 3)
+    prev = {(r["k"], r["v"]): (r["_p"]["s"] if r["_p"] else "-") for r in
+            neighbor_values(df, ["k"], ["v"], ["s"], bucket, "_p").collect()}
+    assert prev[("a", 1)] == "-" and prev[("a", 5)] == "x2" and prev[("a", 9)] == "x5"
+    assert prev[(None, 4)] == "n3" and prev[("b", 6)] == "-"
+    nxt = {(r["k"], r["v"]): (r["_n"]["s"] if r["_n"] else "-") for r in
+           neighbor_values(df, ["k"], ["v"], ["s"], bucket, "_n", following=True).collect()}
+    assert nxt[("a", 2)] == "x5" and nxt[("a", 10)] == "-" and nxt[(None, 3)] is None
