@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.timeparts import parse_utc, seconds_between, utc_date
+from millrace.functions.timeparts import MICROS_PER_DAY, parse_utc, seconds_between, utc_date
 from millrace.operators import changes
 from millrace.operators.ordering import global_position
-from millrace.operators.sequences import neighbor_values
+from millrace.operators.sequences import carry_forward, neighbor_values
 from millrace.plans.sales import clean_orders
 from millrace.session import fresh_location
 from millrace.sources.tables import source_table, store_and_read
@@ -125,7 +125,9 @@ def as_of_attach(orders: DataFrame, intervals: DataFrame) -> DataFrame:
     Orders and interval starts are merged into one stream per account and
     sorted by time (interval starts before orders at equal times, later
     versions last); each order takes the last interval start at or before it
-    and matches when it is still inside that interval.
+    and matches when it is still inside that interval.  The carry runs per
+    (account, day) and across days from a per-day summary, so a busy account
+    is spread over many tasks.
     """
     o = orders.select("account_id", F.col("order_ts").alias("_t"), F.lit(1).alias("_kind"),
                       F.lit(None).cast("bigint").alias("_iv"), "order_id", "order_ts",
@@ -135,12 +137,11 @@ def as_of_attach(orders: DataFrame, intervals: DataFrame) -> DataFrame:
                          F.col("_version").alias("_iv"), F.lit(None).cast("bigint").alias("order_id"),
                          F.lit(None).cast("timestamp").alias("order_ts"),
                          "valid_from", "valid_to", "country_code", "segment")
-    stream = o.unionByName(i)
-    w = (Window.partitionBy("account_id").orderBy("_t", "_kind", "_iv")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    packed = F.last(F.when(F.col("_kind") == 0, F.struct("valid_from", "valid_to", "country_code",
-                                                          "segment")), ignorenulls=True).over(w)
-    filled = stream.withColumn("_iv_row", packed).filter(F.col("_kind") == 1)
+    stream = o.unionByName(i).withColumn(
+        "_ivs", F.when(F.col("_kind") == 0, F.struct("valid_from", "valid_to", "country_code", "segment")))
+    day = F.floor(F.unix_micros("_t") / F.lit(MICROS_PER_DAY))
+    filled = (carry_forward(stream, ["account_id"], ["_t", "_kind", "_iv"], "_ivs", day, "_iv_row")
+              .filter(F.col("_kind") == 1))
     inside = (F.col("_iv_row").isNotNull() & (F.col("_iv_row.valid_from") <= F.col("order_ts"))
               & (F.col("_iv_row.valid_to").isNull() | (F.col("order_ts") < F.col("_iv_row.valid_to"))))
     return filled.select(
@@ -175,16 +176,22 @@ def arrival_report(changelog: DataFrame) -> DataFrame:
 
     A change is out of order when a change of the same account that was
     committed later (by committed_at, change_id) arrived strictly earlier:
-    a running minimum of arrival times over the later commits.
+    the minimum arrival time over the later commits, taken inside the commit
+    day and carried from the account's later days through a per-day summary.
     """
-    ch = distinct_changes(changelog)
-    later_first = (Window.partitionBy("account_id")
-                   .orderBy(F.desc("committed_at"), F.desc("change_id"))
-                   .rowsBetween(Window.unboundedPreceding, -1))
-    min_later_arrival = F.min("arrived_at").over(later_first)
+    ch = distinct_changes(changelog).withColumn(
+        "_b", F.floor(F.unix_micros("committed_at") / F.lit(MICROS_PER_DAY)))
+    later_in_day = (Window.partitionBy("account_id", "_b")
+                    .orderBy(F.desc("committed_at"), F.desc("change_id"))
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    per_day = ch.groupBy("account_id", "_b").agg(F.min("arrived_at").alias("_day_min"))
+    later_days = Window.partitionBy("account_id").orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_day.select("account_id", "_b", F.min("_day_min").over(later_days).alias("_later_min"))
+    min_later_arrival = F.least(F.min("arrived_at").over(later_in_day), F.col("_later_min"))
     delay = seconds_between("arrived_at", "committed_at")
-    flagged = ch.select(utc_date("committed_at").alias("commit_date"), delay.alias("_delay"),
-                        F.coalesce(min_later_arrival < F.col("arrived_at"), F.lit(False)).alias("_ooo"))
+    flagged = ch.join(carried, ["account_id", "_b"]).select(
+        utc_date("committed_at").alias("commit_date"), delay.alias("_delay"),
+        F.coalesce(min_later_arrival < F.col("arrived_at"), F.lit(False)).alias("_ooo"))
     return flagged.groupBy("commit_date").agg(
         F.count(F.lit(1)).alias("n_changes"),
         F.count_if(F.col("_delay") > 3600).alias("n_late"),
