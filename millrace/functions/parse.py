@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from millrace.functions.timeparts import parse_utc
 
+# Patterns end with \z: a dollar sign would let a final line break through.
 # A plain decimal: optional sign, digits, and at most two fraction digits.
-PLAIN_DECIMAL_2 = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
+PLAIN_DECIMAL_2 = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
 # The two accepted order time layouts: 'yyyy-MM-dd HH:mm:ss' and ISO with a Z.
-ORDER_TS_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-ORDER_TS_ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ORDER_TS_SPACE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+ORDER_TS_ISO_Z = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 # Token separators of the classic word count: space, tab, LF, CR, form feed.
 WORD_SEPARATORS = "[ \t\n\r\f]+"
 
@@ -25,17 +26,6 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trimmed(c: str | Column) -> Column:
-    """Strip leading and trailing spaces (only the space character)."""
-    return F.trim(col_of(c))
-
-
-def blank_to_null(c: str | Column) -> Column:
-    """Trim, and turn text that is empty after trimming into null."""
-    t = F.trim(col_of(c))
-    return F.when(F.length(t) > 0, t)
-
-
 def strict_decimal(c: str | Column, precision: int, scale: int = 2) -> Column:
     """Read trimmed text as a decimal with at most ``scale`` fraction digits.
 

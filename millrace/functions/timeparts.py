@@ -39,12 +39,6 @@ def utc_hour(ts: str | Column) -> Column:
     return utc_floor(ts, MICROS_PER_HOUR)
 
 
-def utc_month(ts_or_date: str | Column, is_date: bool = False) -> Column:
-    """First day of the UTC month."""
-    d = _c(ts_or_date) if is_date else utc_date(ts_or_date)
-    return F.trunc(d, "month")
-
-
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:
     """Exact difference of two instants in seconds, as a double."""
     return (F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))) / F.lit(float(MICROS_PER_SECOND))

@@ -13,36 +13,43 @@ from pyspark.sql import functions as F
 
 from millrace.session import ensure_checkpoint_dir
 
+# Levels of a search after which they are stored as one table.
+LEVELS_TOGETHER = 16
+
 
 def _cut(df: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def descendants(edges: DataFrame, roots: DataFrame, max_depth: int = 100,
+def descendants(edges: DataFrame, roots: DataFrame, max_depth: int | None = None,
                 per_root: bool = False) -> DataFrame:
     """Nodes reachable from ``roots`` through ``edges`` (parent, child), with least depth.
 
     ``roots`` has a column ``node``.  Without ``per_root`` the result has
     (node, depth): the least number of links from any root.  With
     ``per_root`` it has (root, node, depth) for every root separately.
-    Visited nodes are removed from each new frontier, so cycles end.
+    Visited nodes are removed from each new frontier, so cycles end, and the
+    search goes on until nothing new is found unless ``max_depth`` stops it.
+
+    Links are stored once.  Each level stores only its own new nodes; now and
+    then the levels are stored as one, which keeps the plan short.
     """
-    e = edges.select("parent", "child").distinct()
+    e = _cut(edges.select("parent", "child").distinct())
     keys = ["root", "node"] if per_root else ["node"]
     start = roots.select(*((F.col("node").alias("root"),) if per_root else ()), "node").distinct()
-    visited = _cut(start.withColumn("depth", F.lit(0)))
-    frontier = visited
+    frontier = visited = _cut(start.withColumn("depth", F.lit(0)))
     depth = 0
-    while depth < max_depth:
+    while max_depth is None or depth < max_depth:
         depth += 1
         step = (frontier.join(e, frontier["node"] == e["parent"])
                 .select(*(["root"] if per_root else []), F.col("child").alias("node")).distinct())
-        fresh = _cut(step.join(visited.select(*keys), keys, "left_anti").withColumn("depth", F.lit(depth)))
-        if fresh.limit(1).count() == 0:
+        frontier = _cut(step.join(visited.select(*keys), keys, "left_anti").withColumn("depth", F.lit(depth)))
+        if frontier.isEmpty():
             break
-        visited = _cut(visited.unionByName(fresh))
-        frontier = fresh
+        visited = visited.unionByName(frontier)
+        if depth % LEVELS_TOGETHER == 0:
+            visited = _cut(visited)
     return visited.withColumn("depth", F.col("depth").cast("int"))
 
 

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from millrace.sources.tables import read_table, refuse_own_input
 
 
+def file_count(df: DataFrame, rows_per_file: int = 1_000_000, least: int = 8) -> int:
+    """How many files to store a table in: about ``rows_per_file`` rows each, at least ``least``."""
+    return max(least, math.ceil(df.count() / rows_per_file))
+
+
 def rewrite_as_files(df: DataFrame, path: str, n_files: int, by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as at most ``n_files`` files; rows equal on ``by`` share a file.
 

@@ -137,7 +137,8 @@ def as_of_attach(orders: DataFrame, intervals: DataFrame) -> DataFrame:
                          F.col("_version").alias("_iv"), F.lit(None).cast("bigint").alias("order_id"),
                          F.lit(None).cast("timestamp").alias("order_ts"),
                          "valid_from", "valid_to", "country_code", "segment")
-    stream = o.unionByName(i)
+    # A change older than the snapshot row it follows leaves an interval that ends before it starts.
+    stream = o.unionByName(i.filter(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))))
     w = (Window.partitionBy("account_id").orderBy("_t", "_kind", "_iv")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     packed = F.last(F.when(F.col("_kind") == 0, F.struct("valid_from", "valid_to", "country_code",

@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.parse import tokens
 from millrace.functions.timeparts import parse_utc, utc_date
-from millrace.operators.joins import broadcast_if_small
 from millrace.operators.sequences import carry_forward, prefix_sum
 from millrace.session import fresh_location
 from millrace.sources.tables import source_table, store_and_read
 
 LEVELS = ["TRACE", "DEBUG", "INFO", "WARN", "ERROR"]
 # yyyy-MM-dd HH:mm:ss,SSS LEVEL [thread] logger message
-RECORD_START = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) "
-                r"(TRACE|DEBUG|INFO|WARN|ERROR) \[(.*?)\] (\S+)(?: (.*))?$")
+RECORD_START = (r"(?s)^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) "
+                r"(TRACE|DEBUG|INFO|WARN|ERROR) \[(.*?)\] (\S+)(?: (.*))?\z")
 LINES_PER_BUCKET = 10_000
 DEFAULT_ROLL_BYTES = 100 * 2 ** 20
 RECORD_COLUMNS = ["file_name", "line_no", "ts", "level", "thread", "logger", "message", "stack",
@@ -95,7 +94,7 @@ def logger_routes(loggers: DataFrame, config: DataFrame) -> DataFrame:
                            lambda i: F.array_join(F.slice(parts, 1, i), "."))
     chain = F.concat(prefixes, F.array(F.lit("ROOT")))
     anc = loggers.select("logger", F.posexplode(chain).alias("dist", "logger_name"))
-    cfg = broadcast_if_small(config.select("logger_name", "level", "appenders", "additive"))
+    cfg = config.select("logger_name", "level", "appenders", "additive")
     hits = anc.join(cfg, "logger_name")
     per_logger = hits.groupBy("logger").agg(
         F.min_by("level", F.when(F.col("level").isNotNull(), F.col("dist"))).alias("effective_level"),
@@ -158,9 +157,16 @@ def app_log_ingest(spark: SparkSession, source_dir: str, root: str | None = None
     return stored.select(*RECORD_COLUMNS)
 
 
-def route_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passing records and their destinations under the logger configuration."""
-    records = assemble_records(source_table(spark, source_dir, "app_log"))
+def route_logs(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Passing records and their destinations under the logger configuration.
+
+    Routing needs only record headers, which are single lines, so stack traces
+    are never assembled; the headers are stored once for both of their uses.
+    """
+    root = root or fresh_location(spark, "route_logs")
+    headers = parse_record_headers(source_table(spark, source_dir, "app_log"))
+    records = store_and_read(headers.select("file_name", "line_no", "logger", "level", F.lit(True).alias("parsed")),
+                             f"{root}/headers")
     return route(records, source_table(spark, source_dir, "logger_config"))
 
 

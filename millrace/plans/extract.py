@@ -22,7 +22,7 @@ from millrace.sources.tables import source_table
 
 MARK_SCHEMA = T.StructType([T.StructField("source", T.StringType()),
                             T.StructField("batch_id", T.LongType()),
-                            T.StructField("mark", T.TimestampType())])
+                            T.StructField("mark", T.LongType())])
 
 
 def parallel_extract(read_where: Callable[[str], DataFrame], split_col: str, lower: int, upper: int,
@@ -35,8 +35,12 @@ def parallel_extract(read_where: Callable[[str], DataFrame], split_col: str, low
     return landed.filter((F.col("_source") == source) & (F.col("_batch_id") == batch_id))
 
 
-def stored_mark(spark: SparkSession, marks_path: str, source: str) -> tuple[int, object] | None:
-    """(last batch id, mark) of ``source`` from the append-only mark log, or None."""
+def stored_mark(spark: SparkSession, marks_path: str, source: str) -> tuple[int, int] | None:
+    """(last batch id, mark) of ``source`` from the append-only mark log, or None.
+
+    Marks are microseconds since the epoch: an instant that passed through a
+    local time would be ambiguous in the hour when clocks go back.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(marks_path)
     if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
@@ -47,10 +51,10 @@ def stored_mark(spark: SparkSession, marks_path: str, source: str) -> tuple[int,
 
 
 def incremental_extract(spark: SparkSession, table: DataFrame, cursor: str, source: str,
-                        raw_path: str, marks_path: str, upto: object | None = None) -> DataFrame:
+                        raw_path: str, marks_path: str, upto: int | None = None) -> DataFrame:
     """Land rows with stored mark < cursor <= upto; advance the mark after landing.
 
-    ``upto`` defaults to the greatest cursor present, so rows tied at it are
+    ``upto`` is in microseconds since the epoch and defaults to the greatest cursor present, so rows tied at it are
     all taken now and none next time.  The mark log is appended only after
     the batch is stored; a run stopped before that reruns the same range.
     """
@@ -58,12 +62,12 @@ def incremental_extract(spark: SparkSession, table: DataFrame, cursor: str, sour
     batch_id = prev[0] + 1 if prev else 0
     after = prev[1] if prev else None
     if upto is None:
-        upto = table.agg(F.max(cursor)).first()[0]
+        upto = table.agg(F.unix_micros(F.max(cursor))).first()[0]
     if upto is None:
         return table.limit(0)
-    cond = F.col(cursor) <= F.lit(upto)
+    cond = F.col(cursor) <= F.timestamp_micros(F.lit(upto).cast("long"))
     if after is not None:
-        cond = cond & (F.col(cursor) > F.lit(after))
+        cond = cond & (F.col(cursor) > F.timestamp_micros(F.lit(after).cast("long")))
     batch = table.filter(cond)
     land_raw(tag_batch(batch, source, batch_id), raw_path)
     (spark.createDataFrame([(source, batch_id, upto)], MARK_SCHEMA)

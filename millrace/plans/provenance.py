@@ -39,16 +39,27 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def _json_object(text: Column, value_type: str) -> Column:
+    """``text`` as a map if it is one JSON object and nothing else.
+
+    The parser ignores what follows a complete value, so the text is read as an
+    array's only element: then anything after the object is an error.
+    """
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<map<string,{value_type}>>",
+                       {"allowSingleQuotes": "false"})
+    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+
+
 def attributes_all_strings(text: Column) -> Column:
     """True when ``text`` is a JSON object whose values are all strings."""
-    typed = F.from_json(text, "map<string,variant>")
+    typed = _json_object(text, "variant")
     return typed.isNotNull() & F.forall(F.map_values(typed), lambda v: F.schema_of_variant(v) == "STRING")
 
 
 def attribute_map(text: Column, max_chars: int = MAX_ATTRIBUTE_CHARS) -> Column:
     """Parse a JSON object of strings into a map, a repeated key keeping its last
     value, every value cut to its first ``max_chars`` characters; null when invalid."""
-    m = F.from_json(text, "map<string,string>")
+    m = _json_object(text, "string")
     entries, keys = F.map_entries(m), F.map_keys(m)
     last_only = F.filter(entries, lambda e, i: ~F.array_contains(
         F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(1))), e["key"])
@@ -58,8 +69,11 @@ def attribute_map(text: Column, max_chars: int = MAX_ATTRIBUTE_CHARS) -> Column:
     return F.when(attributes_all_strings(text), cut)
 
 
-def validate_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid events with parsed attributes and event_date, quarantine with reasons)."""
+def validate_events(events: DataFrame, judged_path: str) -> tuple[DataFrame, DataFrame]:
+    """(valid events with parsed attributes and event_date, quarantine with reasons).
+
+    The judged events are stored once under ``judged_path`` and then split.
+    """
     d = distinct_events(events)
     checks = [
         (F.col("event_ts").isNull(), "event_ts"),
@@ -67,7 +81,7 @@ def validate_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
         (~F.coalesce(attributes_all_strings(F.col("attributes")), F.lit(False)), "attributes"),
     ]
     reasons = F.array_compact(F.array(*[F.when(bad, F.lit(label)) for bad, label in checks]))
-    judged = d.withColumn("reasons", reasons)
+    judged = store_and_read(d.withColumn("reasons", reasons), judged_path)
     valid = (judged.filter(F.size("reasons") == 0)
              .withColumn("event_date", utc_date("event_ts"))
              .withColumn("attributes", attribute_map(F.col("attributes")))
@@ -120,7 +134,7 @@ def retention(events: DataFrame, now: Column, max_age_days: int = 30,
                          (young & (F.col("cum_bytes") <= max_bytes)).alias("kept"))
 
 
-def end_to_end(events: DataFrame, max_depth: int = 1000) -> DataFrame:
+def end_to_end(events: DataFrame) -> DataFrame:
     """Per root flowfile: first event to last event of any descendant."""
     ev = distinct_events(events)
     per_ff = ev.groupBy("flowfile_uuid").agg(
@@ -128,7 +142,7 @@ def end_to_end(events: DataFrame, max_depth: int = 1000) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.bool_or(F.col("event_type") == "DROP").alias("_drop"),
         F.bool_or(F.size("parent_uuids") > 0).alias("_has_parent"))
     roots = per_ff.filter(~F.col("_has_parent")).select(F.col("flowfile_uuid").alias("node"))
-    reach = graph.descendants(lineage_edges(ev), roots, max_depth=max_depth, per_root=True)
+    reach = graph.descendants(lineage_edges(ev), roots, per_root=True)
     stats = per_ff.withColumnRenamed("flowfile_uuid", "node")
     joined = reach.join(stats, "node", "left")
     out = joined.groupBy("root").agg(
@@ -147,7 +161,7 @@ def end_to_end(events: DataFrame, max_depth: int = 1000) -> DataFrame:
 def flow_event_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Load, de-duplicate and validate events; stored partitioned by event day."""
     root = root or fresh_location(spark, "flow_events")
-    valid, quarantine = validate_events(_events(spark, source_dir))
+    valid, quarantine = validate_events(_events(spark, source_dir), f"{root}/judged")
     write_table(quarantine, f"{root}/quarantine")
     return store_and_read(valid, f"{root}/events", partition_by=["event_date"])
 
@@ -208,11 +222,12 @@ def compact_small_files(spark: SparkSession, source_dir: str, rows_per_file: int
     return layout.compact(spark, f"{root}/small", f"{root}/compacted", rows_per_file)
 
 
-def repartition_files(spark: SparkSession, source_dir: str, n_files: int = 8,
+def repartition_files(spark: SparkSession, source_dir: str, n_files: int | None = None,
                       by: tuple[str, ...] = ("processor_id",), root: str | None = None) -> DataFrame:
     """Events rewritten as at most ``n_files`` files, equal ``by`` values together."""
     root = root or fresh_location(spark, "repartition")
-    return layout.rewrite_as_files(_events(spark, source_dir), f"{root}/events", n_files, by)
+    events = _events(spark, source_dir)
+    return layout.rewrite_as_files(events, f"{root}/events", n_files or layout.file_count(events), by)
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.timeparts import utc_date, utc_hour, utc_minute
 from millrace.operators import sessions
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.layout import file_count
 from millrace.session import fresh_location
 from millrace.sources.tables import read_table, source_table, write_table
 
@@ -61,11 +61,10 @@ def forecast(status: DataFrame, lookback_s: int = 300, horizon_s: int = 180,
     gives no forecast.  Time to the limit is 0 when the fitted value at T is
     already at the limit, else (limit - intercept) / slope for a rising queue.
     """
-    d = status.distinct()
-    ends = broadcast_if_small(status.groupBy("connection_id").agg(F.max("sampled_at").alias("_T")))
-    pts = (d.join(ends, "connection_id")
+    ends = status.groupBy("connection_id").agg(F.max("sampled_at").alias("_T"))
+    pts = (status.join(ends, "connection_id")
            .withColumn("x", (F.unix_micros("sampled_at") - F.unix_micros("_T")) / F.lit(1e6))
-           .filter(F.col("x") >= -lookback_s)
+           .filter(F.col("x") >= -lookback_s).distinct()
            .withColumn("y", F.col("queued_count").cast("double")))
     fit = pts.groupBy("connection_id").agg(
         F.max("_T").alias("last_sampled_at"),
@@ -96,7 +95,7 @@ def capacity(status: DataFrame) -> DataFrame:
                | F.coalesce(F.col("queued_bytes") >= F.col("threshold_bytes"), F.lit(False)))
     return (d.withColumn("_minute", utc_minute("sampled_at"))
             .groupBy("connection_id", utc_date("sampled_at").alias("sample_date"))
-            .agg(F.max(F.col("queued_count") / F.col("threshold_count")).alias("max_fill"),
+            .agg(F.max(F.try_divide("queued_count", "threshold_count")).alias("max_fill"),
                  F.count_distinct("_minute").alias("n_minutes"),
                  F.count_distinct(F.when(flagged, F.col("_minute"))).alias("n_flagged_minutes")))
 
@@ -142,8 +141,8 @@ def availability(beats: DataFrame) -> DataFrame:
 def zorder_values(df: DataFrame, cols: tuple[str, str], bits: int = 16) -> DataFrame:
     """Add ``z_value``: the two columns' bucket bits interleaved, first column's bit first.
 
-    Buckets are floor((v - min) * 2^bits / (max - min)) in exact decimal
-    arithmetic, capped at 2^bits - 1; nulls and constant or all-null columns
+    Buckets are floor((v - min) * 2^bits / (max - min)) by whole-number
+    division, capped at 2^bits - 1; nulls and constant or all-null columns
     give bucket 0.  The column ranges come from one aggregate row.
     """
     stats = df.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
@@ -155,9 +154,9 @@ def zorder_values(df: DataFrame, cols: tuple[str, str], bits: int = 16) -> DataF
         if lo is None or hi is None or lo == hi:
             buckets.append(F.lit(0).cast("long"))
             continue
-        scaled = ((F.col(c).cast("decimal(38,0)") - F.lit(lo).cast("decimal(38,0)")) * F.lit(1 << bits)
-                  / F.lit(hi - lo).cast("decimal(38,0)"))
-        b = F.least(F.floor(scaled).cast("long"), F.lit(top).cast("long"))
+        whole = F.call_function("div", (F.col(c).cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")) * F.lit(1 << bits),
+                                F.lit(hi - lo).cast("decimal(20,0)"))
+        b = F.least(whole, F.lit(top).cast("long"))
         buckets.append(F.when(F.col(c).isNull(), F.lit(0).cast("long")).otherwise(b))
     staged = df.withColumn("_za", buckets[0]).withColumn("_zb", buckets[1])
     a, b = F.col("_za"), F.col("_zb")
@@ -227,9 +226,10 @@ def node_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     return availability(source_table(spark, source_dir, "node_heartbeats"))
 
 
-def zorder_cluster(spark: SparkSession, source_dir: str, n_files: int = 8,
+def zorder_cluster(spark: SparkSession, source_dir: str, n_files: int | None = None,
                    root: str | None = None) -> DataFrame:
     """Queue samples clustered by (queued_count, queued_bytes) z-order into files."""
+    n_files = n_files or file_count(_status(spark, source_dir))
     root = root or fresh_location(spark, "zorder")
     rows = _status(spark, source_dir).select("connection_id", "sampled_at", "queued_count",
                                              "queued_bytes")
@@ -238,9 +238,10 @@ def zorder_cluster(spark: SparkSession, source_dir: str, n_files: int = 8,
     return read_table(spark, f"{root}/queue_status")
 
 
-def file_statistics(spark: SparkSession, source_dir: str, n_files: int = 8,
+def file_statistics(spark: SparkSession, source_dir: str, n_files: int | None = None,
                     root: str | None = None) -> DataFrame:
     """Per-file statistics of queue status stored as ``n_files`` files."""
+    n_files = n_files or file_count(_status(spark, source_dir))
     root = root or fresh_location(spark, "file_stats")
     write_table(_status(spark, source_dir).repartition(n_files), f"{root}/queue_status")
     return file_stats(spark, f"{root}/queue_status")

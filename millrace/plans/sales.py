@@ -6,23 +6,22 @@ into one clean, typed row per order and per sale line, quarantining what
 fails the field rules.  Gold aggregates silver sales into reporting
 revenue.  Money stays decimal end to end; sums are exact and rounded once.
 
-Scale notes.  Version choice is a single aggregate per order (partial
-aggregation, no sort of whole groups); line choice is one window per order
-whose exchange is reused by the de-duplication after it; orders and lines
-are joined on the same key they were clustered by; accounts and products
-are broadcast only behind a row-count check.
+Scale notes.  Version choice is a single aggregate per order, combined before
+the shuffle; the de-duplication of lines reuses the exchange of the latest-batch
+join; orders and lines are joined on the same key they were clustered by; Spark
+broadcasts accounts and products only if their measured size allows it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.parse import order_timestamp, reasons, strict_decimal
 from millrace.functions.timeparts import utc_date
-from millrace.operators.joins import broadcast_if_small
 from millrace.session import fresh_location
 from millrace.sources.tables import source_table, store_and_read, write_table
 
@@ -59,7 +58,7 @@ def order_field_checks(row: str | None = None) -> list[tuple[Column, str]]:
         (~status.isin(*ORDER_STATUSES), "order_status"),
         (order_timestamp(c("order_ts")).isNull(), "order_ts"),
         (price.isNull() | (price < 0), "total_price"),
-        (~currency.rlike("^[A-Z]{3}$"), "currency"),
+        (~currency.rlike(r"^[A-Z]{3}\z"), "currency"),
     ]
 
 
@@ -77,7 +76,12 @@ def line_field_checks() -> list[tuple[Column, str]]:
 
 # --------------------------------------------------------------------------- silver orders
 
-def clean_orders(order_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _as_it_is(judged: DataFrame) -> DataFrame:
+    return judged
+
+
+def clean_orders(order_feed: DataFrame,
+                 keep: Callable[[DataFrame], DataFrame] = _as_it_is) -> tuple[DataFrame, DataFrame]:
     """Choose each order's latest version and validate it.
 
     The latest version has the greatest (updated_at, _batch_id, _landed_at).
@@ -85,7 +89,8 @@ def clean_orders(order_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     the least row among the latest ones; when they differ the latest
     versions conflict.  Both are ordinary max/min aggregates, so they are
     combined map-side before the shuffle and a hot order cannot overload a
-    task.  Returns (accepted, quarantined).
+    task.  Returns (accepted, quarantined); ``keep`` may store the judged
+    orders first, so that using both reads the feed once.
     """
     payload = [c for c in order_feed.columns
                if c not in ("order_id", "updated_at", "_batch_id", "_landed_at")]
@@ -99,14 +104,14 @@ def clean_orders(order_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     conflict = ~F.col("hi.r").eqNullSafe(F.col("lo.r"))
     checks = [(conflict, "conflict")] + order_field_checks("hi.r")
-    judged = picked.select(
+    judged = keep(picked.select(
         "order_id",
         F.col("hi.updated_at").alias("updated_at"),
         F.col("hi._batch_id").alias("_batch_id"),
         F.col("hi._landed_at").alias("_landed_at"),
         F.col("hi.r").alias("r"),
         F.when(conflict, F.array(F.lit("conflict"))).otherwise(reasons(*checks[1:])).alias("reasons"),
-    )
+    ))
     ts = order_timestamp("r.order_ts")
     accepted = judged.filter(F.size("reasons") == 0).select(
         "order_id",
@@ -127,7 +132,8 @@ def clean_orders(order_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --------------------------------------------------------------------------- silver lines
 
-def clean_lines(order_line_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_lines(order_line_feed: DataFrame,
+                keep: Callable[[DataFrame], DataFrame] = _as_it_is) -> tuple[DataFrame, DataFrame]:
     """Keep each order's latest landing of lines and validate every line.
 
     A later landing (greater _batch_id) replaces all of an order's lines.
@@ -135,7 +141,7 @@ def clean_lines(order_line_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     order_id; rows equal apart from _landed_at count once.  The lines are
     shuffled once, by order_id, and the de-duplication and the later join
     with orders reuse that clustering.
-    Returns (accepted, quarantined).
+    Returns (accepted, quarantined); ``keep`` as in ``clean_orders``.
     """
     newest = (order_line_feed.groupBy("order_id")
               .agg(F.max("_batch_id").alias("_latest")))
@@ -145,7 +151,7 @@ def clean_lines(order_line_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
               .filter(F.col("_batch_id") >= F.col("_latest"))
               .drop("_latest", "_landed_at")
               .distinct())
-    judged = latest.withColumn("reasons", reasons(*line_field_checks()))
+    judged = keep(latest.withColumn("reasons", reasons(*line_field_checks())))
     qty = strict_decimal("quantity", 12, 2)
     price = strict_decimal("unit_price", 14, 2)
     disc = F.coalesce(strict_decimal("discount", 4, 2), F.lit(0).cast("decimal(4,2)"))
@@ -171,14 +177,14 @@ def enrich_sales(lines: DataFrame, orders: DataFrame, accounts: DataFrame,
         F.col("account_id").alias("o_account_id"),
         "order_date", "currency", "store_code",
         F.lit(True).alias("_has_order"))
-    a = broadcast_if_small(accounts.select(
+    a = accounts.select(
         F.col("account_id").alias("a_account_id"),
         F.upper(F.trim("country_code")).alias("country_code"),
-        F.lower(F.trim("segment")).alias("segment")))
-    p = broadcast_if_small(products.select(
+        F.lower(F.trim("segment")).alias("segment"))
+    p = products.select(
         F.col("product_id").alias("p_product_id"),
         F.trim("brand").alias("brand"),
-        F.lower(F.trim("category")).alias("category")))
+        F.lower(F.trim("category")).alias("category"))
     joined = (lines.join(o, "order_id", "left")
               .join(a, F.col("o_account_id") == F.col("a_account_id"), "left")
               .join(p, F.col("product_id") == F.col("p_product_id"), "left"))
@@ -257,17 +263,18 @@ def cube_revenue(sales: DataFrame) -> DataFrame:
     """Every subset of (country, category, year) within each currency.
 
     ``grouping`` is a bitmask: 4 country, 2 category, 1 year rolled up.
-    Currency is the leading cube column and subsets rolling it up are dropped.
+    Currency is part of every grouping set, so no currencies are added up.
     """
     with_order = sales.filter(F.col("order_year").isNotNull())
-    agg = with_order.cube("currency", "country_code", "category", "order_year").agg(
+    columns = ["currency", "country_code", "category", "order_year"]
+    sets = [("currency", *rest) for n in range(4) for rest in combinations(columns[1:], n)]
+    agg = with_order.groupingSets(sets, *columns).agg(
         F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("order_id").alias("n_orders"),
         round_money(F.sum("revenue")).alias("revenue"))
-    return (agg.filter(F.col("_gid") < 8)
-            .select("currency", F.col("_gid").cast("int").alias("grouping"), "country_code",
-                    "category", "order_year", "n_lines", "n_orders", "revenue"))
+    return (agg.select("currency", F.col("_gid").cast("int").alias("grouping"), "country_code",
+                       "category", "order_year", "n_lines", "n_orders", "revenue"))
 
 
 def top_products(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -351,22 +358,25 @@ def store_shares(sales: DataFrame) -> DataFrame:
     total = F.sum("_rev").over(Window.partitionBy("currency", "month"))
     return per_store.select(
         "currency", "month", "store_code", "n_orders", round_money(F.col("_rev")).alias("revenue"),
-        (F.col("_rev").cast("double") / total.cast("double")).alias("revenue_share"))
+        F.try_divide(F.col("_rev").cast("double"), total.cast("double")).alias("revenue_share"))
 
 
 def changed_group_refresh(old_gold: DataFrame, old_sales: DataFrame,
-                          new_sales: DataFrame) -> DataFrame:
+                          new_sales: DataFrame, landed: DataFrame) -> DataFrame:
     """Recompute only gold groups touched by changed silver lines.
 
     A line counts as changed when it is in one silver state and not the
     other (as a multiset row).  Its group key on either side marks the group
     changed; changed groups come from the new silver, the rest are copied
-    from the old gold; a changed group with no lines left disappears.
+    from the old gold; a changed group with no lines left disappears.  Only the
+    orders in ``landed`` (order_id) can have changed, so only their lines are
+    compared.
     """
     key_cols = list(GOLD_KEYS)
     old_rows = old_sales.filter(F.col("order_year").isNotNull())
     new_rows = new_sales.filter(F.col("order_year").isNotNull())
-    diff = old_rows.exceptAll(new_rows).unionByName(new_rows.exceptAll(old_rows))
+    before, after = (rows.join(landed, "order_id", "left_semi") for rows in (old_rows, new_rows))
+    diff = before.exceptAll(after).unionByName(after.exceptAll(before))
     changed = diff.select(*key_cols).distinct()
     cond = [F.col(f"g.{k}").eqNullSafe(F.col(f"c.{k}")) for k in key_cols]
     cond_expr = cond[0]
@@ -382,7 +392,8 @@ def changed_group_refresh(old_gold: DataFrame, old_sales: DataFrame,
 def silver_orders_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Clean silver orders from the order feed; quarantine stored beside them."""
     root = root or fresh_location(spark, "silver_orders")
-    accepted, quarantined = clean_orders(source_table(spark, source_dir, "order_feed"))
+    accepted, quarantined = clean_orders(source_table(spark, source_dir, "order_feed"),
+                                          lambda judged: store_and_read(judged, f"{root}/judged"))
     write_table(quarantined, f"{root}/quarantine")
     return store_and_read(accepted.select(*ORDER_COLUMNS), f"{root}/orders")
 
@@ -390,7 +401,8 @@ def silver_orders_build(spark: SparkSession, source_dir: str, root: str | None =
 def silver_lines_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Clean silver sale lines from the line feed; quarantine stored beside them."""
     root = root or fresh_location(spark, "silver_lines")
-    accepted, quarantined = clean_lines(source_table(spark, source_dir, "order_line_feed"))
+    accepted, quarantined = clean_lines(source_table(spark, source_dir, "order_line_feed"),
+                                         lambda judged: store_and_read(judged, f"{root}/judged"))
     write_table(quarantined, f"{root}/quarantine")
     return store_and_read(accepted.select(*LINE_COLUMNS), f"{root}/lines")
 
@@ -459,7 +471,10 @@ def gold_incremental_refresh(spark: SparkSession, source_dir: str, split_batch:
     new_sales = store_and_read(silver_sales_frame(spark, source_dir).select(*SALES_COLUMNS),
                                f"{root}/silver_new")
     old_gold = store_and_read(gold_revenue(old_sales), f"{root}/gold_old")
-    refreshed = changed_group_refresh(old_gold, old_sales, new_sales)
+    later = [source_table(spark, source_dir, name).filter(~early).select("order_id")
+             for name in ("order_feed", "order_line_feed")]
+    landed = store_and_read(later[0].unionByName(later[1]).distinct(), f"{root}/landed_orders")
+    refreshed = changed_group_refresh(old_gold, old_sales, new_sales, landed)
     return store_and_read(refreshed, f"{root}/gold_new")
 
 

@@ -17,13 +17,13 @@ from millrace.session import fresh_location
 from millrace.sources.tables import source_table, store_and_read
 
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+# Any character may occur in the text fields, line breaks included.
 # client - user [dd/MMM/yyyy:HH:mm:ss +zzzz] "request" status bytes "referrer" "agent"
 REQUEST_LINE = (
-    r'^(\S+) - (.+?) \[([0-9]{2}/(?:' + MONTHS + r')/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
-    r'"(.*?)" ([0-9]+) ([0-9]+) "(.*?)" "(.*)"$')
+    r'(?s)^(\S+) - (.+?) \[([0-9]{2}/(?:' + MONTHS + r')/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
+    r'"(.*?)" ([0-9]+) ([0-9]+) "(.*?)" "(.*)"\z')
 REQUEST_FIELDS = ["client", "user", "time", "request", "status", "bytes", "referrer", "agent"]
 SESSION_GAP_SECONDS = 30 * 60
-MAX_IDENTITY_RULES = 10_000
 
 PARSED_COLUMNS = ["file_name", "line_no", "client", "user_name", "ts", "method", "path", "protocol",
                   "status", "bytes", "referrer", "agent", "parsed"]
@@ -49,7 +49,7 @@ def parse_request_fields(d: DataFrame) -> DataFrame:
     ok = F.col("line").rlike(REQUEST_LINE) & ts.isNotNull() & status.isNotNull() & nbytes.isNotNull()
     req = g["request"]
     has_space = F.instr(req, " ") > 0
-    two_spaces = req.rlike("^[^ ]* .* [^ ]*$")
+    two_spaces = req.rlike(r"(?s)^[^ ]* .* [^ ]*\z")
 
     def keep(c: Column) -> Column:
         return F.when(ok, c)
@@ -60,8 +60,8 @@ def parse_request_fields(d: DataFrame) -> DataFrame:
         keep(F.when(g["user"] != "-", g["user"])).alias("user_name"),
         keep(ts).alias("ts"),
         keep(F.regexp_extract(req, "^([^ ]*)", 1)).alias("method"),
-        keep(F.when(two_spaces, F.regexp_extract(req, "^[^ ]* (.*) [^ ]*$", 1))).alias("path"),
-        keep(F.when(has_space, F.regexp_extract(req, " ([^ ]*)$", 1))).alias("protocol"),
+        keep(F.when(two_spaces, F.regexp_extract(req, r"(?s)^[^ ]* (.*) [^ ]*\z", 1))).alias("path"),
+        keep(F.when(has_space, F.regexp_extract(req, r" ([^ ]*)\z", 1))).alias("protocol"),
         keep(status).alias("status"),
         keep(nbytes).alias("bytes"),
         keep(F.when(g["referrer"] != "-", g["referrer"])).alias("referrer"),
@@ -121,7 +121,7 @@ def identity_expression(rules: list, name: Column) -> tuple[Column, Column]:
     """(identity, rule_id) for a name under ordered rules: first full match wins."""
     identity, rule_id = name, F.lit(None).cast("int")
     for r in reversed(rules):
-        pattern = f"^(?:{r['pattern']})$"
+        pattern = rf"^(?:{r['pattern']})\z"
         rewritten = F.regexp_replace(name, F.lit(pattern), F.lit(r["replacement"]))
         if r["transform"] == "UPPER":
             rewritten = F.upper(rewritten)
@@ -136,14 +136,10 @@ def identity_expression(rules: list, name: Column) -> tuple[Column, Column]:
 def map_names(names: DataFrame, rules_table: DataFrame, kind: str = "identity") -> DataFrame:
     """Normalise distinct user names with the ordered rules of ``kind``.
 
-    The rules are configuration (a handful of rows); they are read once,
-    bounded by ``MAX_IDENTITY_RULES``, and compiled into one chained
-    expression, so matching runs inside the JVM without a join.
+    The rules are configuration; they are read once and compiled into one
+    chained expression, so matching runs inside the JVM without a join.
     """
-    rules = (rules_table.filter(F.col("kind") == kind).orderBy("rule_id")
-             .limit(MAX_IDENTITY_RULES + 1).collect())
-    if len(rules) > MAX_IDENTITY_RULES:
-        raise ValueError(f"more than {MAX_IDENTITY_RULES} identity rules")
+    rules = rules_table.filter(F.col("kind") == kind).orderBy("rule_id").collect()
     identity, rule_id = identity_expression(rules, F.col("user_name"))
     return names.select("user_name", identity.alias("identity"), rule_id.alias("rule_id"))
 
@@ -200,7 +196,7 @@ dl AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_
 rx AS (SELECT file_name, line_no,
               regexp_extract(line, '^(\S+) - (.+?) \[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "(.*?)" ([0-9]+) ([0-9]+) "(.*?)" "(.*)"$',
                              ['client', 'usr', 'tm', 'req', 'st', 'by', 'ref', 'agent']) AS g,
-              regexp_matches(line, '^(\S+) - (.+?) \[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "(.*?)" ([0-9]+) ([0-9]+) "(.*?)" "(.*)"$') AS m
+              regexp_matches(line, '^(\S+) - (.+?) \[([0-9]{2}/(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] "(.*?)" ([0-9]+) ([0-9]+) "(.*?)" "(.*)"\z') AS m
        FROM dl),
 ty AS (SELECT *, try_strptime(g.tm, '%d/%b/%Y:%H:%M:%S %z') AS ts0, TRY_CAST(g.st AS INTEGER) AS st,
               TRY_CAST(g.by AS BIGINT) AS nb FROM rx),

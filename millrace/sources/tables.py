@@ -1,6 +1,6 @@
 """Reading and writing Parquet tables.
 
-Writers refuse a destination that one of the DataFrame's own input files
+Writers refuse a destination that one of the DataFrame's own inputs
 lives under: Spark deletes the destination before it has finished reading,
 which would destroy the input.  Readers of partitioned tables take an
 explicit schema, because partition values are otherwise typed again by
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -20,23 +21,32 @@ def source_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def _norm(path: str) -> str:
-    path = path.rstrip("/")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            path = path[len(prefix):]
-    while path.startswith("//"):
-        path = path[1:]
-    return path
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The full name of ``path``, with its store, as plain text without escapes."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(jpath).toString().rstrip("/")
+
+
+def input_folders(df: DataFrame) -> list[str]:
+    """The files and folders that ``df`` was told to read, not the single files in them."""
+    found, leaves = [], df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if (leaf.getClass().getSimpleName() == "LogicalRelation"
+                and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation"):
+            roots = leaf.relation().location().rootPaths()
+            found += [roots.apply(j).toString() for j in range(roots.size())]
+    return found
 
 
 def refuse_own_input(df: DataFrame, dest: str) -> None:
-    """Raise when ``dest`` holds (or is inside a folder holding) an input of ``df``."""
-    target = _norm(dest)
-    for f in df.inputFiles():
-        src = _norm(f)
-        if src == target or src.startswith(target + "/"):
-            raise ValueError(f"refusing to overwrite {dest}: it holds input {f}")
+    """Raise when ``dest`` holds an input of ``df`` or lies inside one."""
+    target = qualified_path(df.sparkSession, dest) + "/"
+    for folder in input_folders(df):
+        source = qualified_path(df.sparkSession, folder) + "/"
+        if source.startswith(target) or target.startswith(source):
+            raise ValueError(f"refusing to overwrite {dest}: {folder} is an input")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -78,12 +88,14 @@ def table_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     """Replace a table's whole content, partitions the new rows lack included.
 
     Static overwrite mode is forced so that stale partitions are removed.
-    Null partition values are stored as Spark's default partition marker and
-    read back as null when the explicit schema is given.
+    Folder names can't tell an empty text from null, so the columns themselves
+    stay in the files, and folders are named by copies (``<column>_part``) that
+    put an equals sign before every value.
     """
     refuse_own_input(df, path)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_by).parquet(path))
+    parts = {f"{c}_part": F.concat(F.lit("="), F.col(c).cast("string")) for c in partition_by}
+    (df.withColumns(parts).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*parts).parquet(path))
     return read_table(df.sparkSession, path, df.schema).select(*df.columns)
 
 
@@ -123,7 +135,6 @@ def check_append_schema(target: T.StructType, batch: T.StructType,
 
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns by name, null-filling the missing ones."""
-    from pyspark.sql import functions as F
     have = {c.lower(): c for c in df.columns}
     cols = []
     for f in schema.fields:
