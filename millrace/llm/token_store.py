@@ -207,9 +207,10 @@ def read_documents(store: TokenStore, keys: DataFrame, key: str, with_ids: bool
     store), ``n_tokens``, ``ids_crc32`` (of the ids as little-endian unsigned
     32-bit numbers) and, if asked for, the ``ids``.
     """
+    tasks = max(1, store.shards.count())  # the rows are small, the ids that they stand for are not
     places = (locate(store, keys, key).join(store.shards.select("shard", "file", "start"), "shard")
               .select("key", "file", "start", "number", "documents")
-              .repartition("file").sortWithinPartitions("file", "number"))
+              .repartitionByRange(tasks, "file", "number").sortWithinPartitions("file", "number"))
     key_type = places.schema["key"].dataType.simpleString()
     schema = f"`{key}` {key_type}, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     target = arrow_schema(schema)

@@ -166,7 +166,7 @@ def top_inner_products(rows: DataFrame, key: str, vector: str, is_query: Column,
     # A shard's tree comes first in its task, then one block of queries after the other.
     steps = (shards.select("shard", F.lit(None).cast("long").alias("home"), F.col("tree").alias("data"))
              .unionByName(visits.withColumnRenamed("queries", "data"))
-             .repartition("shard").sortWithinPartitions("shard", F.col("home").asc_nulls_first()))
+             .repartition(max(1, len(numbers)), "shard").sortWithinPartitions("shard", F.col("home").asc_nulls_first()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = None

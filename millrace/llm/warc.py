@@ -200,7 +200,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                 if out:
                     yield record_batch(out, target)
 
-    return archives.repartition("archive").mapInArrow(run, schema)
+    # A task for each archive: the rows are few, and Spark would otherwise put them all into one.
+    return archives.repartition(max(1, archives.count()), "archive").mapInArrow(run, schema)
 
 
 def read_pages(index: DataFrame, key: str, key_type: str = "long") -> DataFrame:
@@ -234,7 +235,9 @@ def read_pages(index: DataFrame, key: str, key_type: str = "long") -> DataFrame:
             if out:
                 yield record_batch(out, target)
 
-    places = index.select("archive", "offset", "size").repartition("archive").sortWithinPartitions("archive", "offset")
+    tasks = max(1, index.select("archive").distinct().count())
+    order = "archive", "offset"
+    places = index.select(*order, "size").repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return places.mapInArrow(run, schema).withColumns({c: F.col(c).cast(key_type) for c in (key, "refers_to")})
 
 
