@@ -262,7 +262,7 @@ walk(node, depth) AS (
   SELECT e.child, w.depth + 1 FROM walk w JOIN edges e ON e.parent = w.node WHERE w.depth < 100)
 SELECT node AS flowfile_uuid, CAST(min(depth) AS INTEGER) AS depth FROM walk GROUP BY node"""
 
-PROVENANCE_SEARCH_COUNT_SQL = "WITH " + _DISTINCT_EVENTS + """
+PROVENANCE_SEARCH_SQL = "WITH " + _DISTINCT_EVENTS + """
 SELECT event_id FROM ev WHERE event_ts >= TIMESTAMPTZ '2026-03-10 00:00:00+00'
   AND event_ts < TIMESTAMPTZ '2026-03-11 00:00:00+00' AND event_type = 'DROP'"""
 

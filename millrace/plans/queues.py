@@ -305,12 +305,6 @@ SELECT d.node_id, d.beat_date, d.n_beats, coalesce(gd.n_gaps, 0) AS n_gaps,
        coalesce(gd.gap_seconds, 0.0) AS gap_seconds, coalesce(gd.longest_gap_seconds, 0.0) AS longest_gap_seconds
 FROM days d LEFT JOIN gd USING (node_id, beat_date)"""
 
-FILE_STATS_TOTALS_SQL = """
-SELECT count(*) AS n_rows, min(sampled_at) AS min_sampled_at, max(sampled_at) AS max_sampled_at,
-       min(queued_count) AS min_queued_count, max(queued_count) AS max_queued_count,
-       count(*) FILTER (WHERE queued_bytes IS NULL) AS n_null_queued_bytes
-FROM queue_status"""
-
 ZORDER_SQL = """
 WITH r AS (SELECT min(queued_count) AS lo_c, max(queued_count) AS hi_c,
                   min(queued_bytes) AS lo_b, max(queued_bytes) AS hi_b FROM queue_status),
