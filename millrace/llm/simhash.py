@@ -181,16 +181,18 @@ def allot_thresholds(costs: list[dict[int, float]], total: int) -> tuple[float,
     return best[total]
 
 
-def plan_partitions(n: int, both: np.ndarray, distance: int) -> list[Partition]:
-    """The partitions and thresholds with the least expected work for ``n`` fingerprints."""
+def plan_partitions(n: int, both: np.ndarray, distance: int, count: int = 2) -> list[Partition]:
+    """``count`` partitions, with the thresholds of least expected work for ``n`` fingerprints.
+
+    Two halves of 32 bits stay selective up to billions of fingerprints; more
+    partitions send fewer keys, but their candidates grow with the square of ``n``.
+    """
     share = np.diag(both) / max(n, 1)
-    plans = []
-    for count in range(1, distance + 2):
-        groups = correlated_groups(n, both, count)
-        costs = [{t: _expected_cost(n, share, g, t) for t in range(-1, distance + 1)} for g in groups]
-        cost, thresholds = allot_thresholds(costs, distance - count + 1)
-        plans.append((cost, [Partition(g, t) for g, t in zip(groups, thresholds) if t >= 0]))
-    return min(plans, key=lambda p: p[0])[1]
+    count = min(count, distance + 1)
+    groups = correlated_groups(n, both, count)
+    costs = [{t: _expected_cost(n, share, g, t) for t in range(-1, distance + 1)} for g in groups]
+    _, thresholds = allot_thresholds(costs, distance - count + 1)
+    return [Partition(g, t) for g, t in zip(groups, thresholds) if t >= 0]
 
 
 def _each(fingerprint: Column, flips: list[tuple[int, int]]) -> Column:
@@ -207,10 +209,11 @@ def candidates(fingerprints: DataFrame, partitions: list[Partition]) -> DataFram
         sent = (fingerprints.select("fingerprint", F.explode(_each(own, _flips(part.bits, part.threshold))).alias("key"))
                 .select("fingerprint", F.lit(i).alias("part"), "key.value", "key.changed"))
         probes = sent if probes is None else probes.unionByName(sent)
+    # Few values are met twice.  Stored first, their size is known, and a small table spares the probes a shuffle.
     met = (probes.groupBy("part", "value")
            .agg(F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"), F.min("changed").alias("changed"))
            .filter((F.col("least") != F.col("most")) & (F.col("changed") == 0)).select("part", "value"))
-    return probes.join(met, ["part", "value"], "left_semi").select("fingerprint").distinct()
+    return probes.join(stored(met, "met_values"), ["part", "value"], "left_semi").select("fingerprint").distinct()
 
 
 def links(found: DataFrame, distance: int) -> DataFrame:
@@ -222,7 +225,7 @@ def links(found: DataFrame, distance: int) -> DataFrame:
             .agg(F.min(F.when(F.col("changed") <= near, F.col("fingerprint"))).alias("hub"),
                  F.min("fingerprint").alias("least"), F.max("fingerprint").alias("most"))
             .filter(F.col("hub").isNotNull() & (F.col("least") != F.col("most"))).select("value", "hub"))
-    return (around.join(hubs, "value").filter(F.col("fingerprint") != F.col("hub"))
+    return (around.join(stored(hubs, "fingerprint_hubs"), "value").filter(F.col("fingerprint") != F.col("hub"))
             .select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct())
 
 

@@ -80,8 +80,9 @@ def test_plan_covers_the_distance():
     both = (draw.T @ draw).astype(int)
     assert any({9, 40} <= set(g) for g in correlated_groups(5000, both, 3))
     for n in (0, 10, 5000, 10**10):
-        plan = plan_partitions(n, both if n else both * 0, 2)
-        assert sum(p.threshold + 1 for p in plan) == 3
+        for count in (1, 2, 3):
+            plan = plan_partitions(n, both if n else both * 0, 2, count)
+            assert sum(p.threshold + 1 for p in plan) == 3
     assert allot_thresholds([{-1: 0, 0: 5, 1: 9}, {-1: 0, 0: 1, 1: 2}], 0)[1] == [-1, 1]
 
 
