@@ -177,6 +177,25 @@ def provenance_search(spark: SparkSession, source_dir: str, start: str = "2026-0
                   relationship=relationship)
 
 
+def text_search(events: DataFrame, start: Column, end: Column, **texts: str | None) -> DataFrame:
+    """Events with start <= event_ts < end in which each given text occurs, as it is, in its field."""
+    wanted = (F.col("event_ts") >= start) & (F.col("event_ts") < end)
+    for name, text in texts.items():
+        if text is not None:
+            wanted = wanted & F.col(name).contains(text)
+    return distinct_events(events.filter(wanted)).select(
+        "event_id", "event_ts", "event_type", "flowfile_uuid", "filename", "transit_uri", "alternate_identifier_uri", "details")
+
+
+def provenance_text_search(spark: SparkSession, source_dir: str, start: str = "2026-03-10 00:00:00",
+                           end: str = "2026-03-17 00:00:00", transit_uri: str | None = "sftp://drop.example.test/",
+                           alternate_identifier_uri: str | None = None, details: str | None = None) -> DataFrame:
+    """Events in [start, end) (UTC) by text in their addresses or details."""
+    return text_search(_events(spark, source_dir), parse_utc(F.lit(start), "yyyy-MM-dd HH:mm:ss"),
+                       parse_utc(F.lit(end), "yyyy-MM-dd HH:mm:ss"), transit_uri=transit_uri,
+                       alternate_identifier_uri=alternate_identifier_uri, details=details)
+
+
 def processor_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per processor and day: events, flowfiles, bytes and drops."""
     return processor_days(_events(spark, source_dir))
@@ -266,6 +285,11 @@ PROVENANCE_SEARCH_SQL = "WITH " + _DISTINCT_EVENTS + """
 SELECT event_id FROM ev WHERE event_ts >= TIMESTAMPTZ '2026-03-10 00:00:00+00'
   AND event_ts < TIMESTAMPTZ '2026-03-11 00:00:00+00' AND event_type = 'DROP'"""
 
+TEXT_SEARCH_SQL = """
+SELECT DISTINCT ON (event_id) event_id, event_ts, event_type, flowfile_uuid, filename, transit_uri, alternate_identifier_uri, details
+FROM flow_events WHERE event_ts >= TIMESTAMPTZ '2026-03-10 00:00:00+00' AND event_ts < TIMESTAMPTZ '2026-03-17 00:00:00+00'
+  AND contains(transit_uri, 'sftp://drop.example.test/')"""
+
 LINEAGE_COMPONENTS_SQL = """
 WITH RECURSIVE edges AS (
   SELECT DISTINCT unnest(parent_uuids) AS a, flowfile_uuid AS b FROM flow_events),

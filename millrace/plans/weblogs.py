@@ -133,14 +133,18 @@ def identity_expression(rules: list, name: Column) -> tuple[Column, Column]:
     return identity, rule_id
 
 
-def map_names(names: DataFrame, rules_table: DataFrame, kind: str = "identity") -> DataFrame:
-    """Normalise distinct user names with the ordered rules of ``kind``.
+def mapped_name(rules_table: DataFrame, kind: str, name: Column) -> tuple[Column, Column]:
+    """(normalised name, rule_id) by the ordered rules of ``kind``.
 
     The rules are configuration; they are read once and compiled into one
     chained expression, so matching runs inside the JVM without a join.
     """
-    rules = rules_table.filter(F.col("kind") == kind).orderBy("rule_id").collect()
-    identity, rule_id = identity_expression(rules, F.col("user_name"))
+    return identity_expression(rules_table.filter(F.col("kind") == kind).orderBy("rule_id").collect(), name)
+
+
+def map_names(names: DataFrame, rules_table: DataFrame, kind: str = "identity") -> DataFrame:
+    """Normalise distinct user names with the ordered rules of ``kind``."""
+    identity, rule_id = mapped_name(rules_table, kind, F.col("user_name"))
     return names.select("user_name", identity.alias("identity"), rule_id.alias("rule_id"))
 
 
