@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import pick, read_table, text_or_empty
+from millrace.llm.tables import pick, read_table, stored, text_or_empty
 
 ATTRIBUTES = ("source", "lang", "topic")
 # Values of an attribute with a target of their own; the smaller ones share the target of their sum.
@@ -101,9 +101,11 @@ def sample_to_targets(rows: DataFrame, key: str, text: str, source: str, lang: s
     """
     spark = rows.sparkSession
     base = pick(rows, key=key, text=text, source=source, lang=lang, **({} if isinstance(topic, Column) else {"topic": topic}))
-    measured = base.select("key", F.xxhash64("text").alias("version"), "source", "lang",
-                           (topic if isinstance(topic, Column) else F.col("topic")).alias("topic"),
-                           F.regexp_count(text_or_empty("text"), F.lit(r"\S+")).cast("long").alias("tokens"))
+    # Stored once: the texts are read a single time, all further steps take these short rows.
+    measured = stored(base.select("key", F.xxhash64("text").alias("version"), "source", "lang",
+                                  (topic if isinstance(topic, Column) else F.col("topic")).alias("topic"),
+                                  F.regexp_count(text_or_empty("text"), F.lit(r"\S+")).cast("long").alias("tokens")),
+                      "measured_documents")
     sizes = measured.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens"))
     pooled = measured
     for name in ATTRIBUTES:
