@@ -24,7 +24,7 @@ from millrace.llm.tables import pick, read_table
 UNKNOWN = "und"
 FEATURES = 2048
 # Labelled texts that the classifiers are fitted on, all languages together.
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 3000
 RIDGE = 1e-3
 # With fewer languages than this, every split of them into two sides is a bit.
 FEW_LANGUAGES = 6
@@ -87,18 +87,25 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, labels: list[str], rows: np.ndarray) -> LanguageModel:
-        """Ridge regression of every bit on the features, languages weighing the same."""
+        """Ridge regression of every bit on the features, languages weighing the same.
+
+        Rows are taken in blocks, so that the driver holds no second copy of them.
+        """
         languages = tuple(sorted(set(labels)))
         code = codewords(len(languages))
         which = np.array([languages.index(label) for label in labels], int)
         if not code.size:
             return cls(languages, code, np.zeros((FEATURES + 1, 0)), np.zeros(0))
-        x = np.column_stack((rows, np.ones(len(rows))))
-        y = code[which]
         share = 1 / np.bincount(which)[which] / len(languages)
-        weighted = x * share[:, None]
-        weights = np.linalg.solve(x.T @ weighted + RIDGE / FEATURES * np.eye(x.shape[1]), weighted.T @ y)
-        wrong = share @ ((x @ weights) * y <= 0)
+        blocks = [slice(at, at + 256) for at in range(0, len(rows), 256)]
+        squares, products = RIDGE / FEATURES * np.eye(FEATURES + 1), np.zeros((FEATURES + 1, code.shape[1]))
+        for block in blocks:
+            x = np.column_stack((rows[block], np.ones(len(rows[block]))))
+            weighted = x * share[block, None]
+            squares += x.T @ weighted
+            products += weighted.T @ code[which[block]]
+        weights = np.linalg.solve(squares, products)
+        wrong = sum(share[b] @ ((rows[b] @ weights[:-1] + weights[-1]) * code[which[b]] <= 0) for b in blocks)
         reliability = np.maximum(1 - 2 * wrong, 0.01)
         return cls(languages, code, weights, reliability / reliability.sum())
 
@@ -137,8 +144,10 @@ def fit_languages(labelled: DataFrame, key: str, text: str, lang: str, sample_ro
 
     sample = rows.filter(drawn < shares[F.col("lang")]) if sizes else rows
     found = sample.select("lang", "text").mapInArrow(run, "lang string, row binary").collect()
-    table = np.frombuffer(b"".join(r.row for r in found), "<f4").reshape(-1, FEATURES).astype(float)
-    return LanguageModel.fit([r.lang for r in found], table)
+    table = np.empty((len(found), FEATURES), np.float32)
+    for at, row in enumerate(found):
+        table[at] = np.frombuffer(row.row, "<f4")
+    return LanguageModel.fit([row.lang for row in found], table)
 
 
 def language_column(text: str, model: LanguageModel) -> Column:
