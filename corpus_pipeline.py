@@ -38,22 +38,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each near-duplicate group."""
-    marked = stored(_rows(docs, key=F.col("doc_id"), fingerprint=fingerprint_column("text", 3)), "marked_documents")
-    keys = marked.select("key", "fingerprint")
+    marked = stored(_rows(docs, key=F.col("doc_id"), fingerprint=fingerprint_column("text", 3),
+                          row=F.monotonically_increasing_id()), "marked_documents")
+    keys = marked.select("key", "fingerprint", "row")
     holders = (keys.join(group_fingerprints(keys, 2), "fingerprint").filter(F.col("key").eqNullSafe(F.col("component_id")))
-               .groupBy("component_id").agg(F.min("fingerprint").alias("held")))
-    kept = marked.join(holders, F.col("key").eqNullSafe(F.col("component_id")) & (F.col("fingerprint") == F.col("held")),
-                       "left_semi")
-    return kept.dropDuplicates(["key", "fingerprint"]).select("doc.*")
+               .groupBy("component").agg(F.min("row").alias("row")))
+    return marked.join(holders, "row", "left_semi").select("doc.*")
 
 
 def remove_shared_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
     spans = (repeated_passages(docs, "doc_id", "text").groupBy(F.col("doc_id").alias("key"), "version")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    own = _rows(docs, own_key=F.col("doc_id"), own_version=F.xxhash64("text"), text=F.col("text"))
+    own = _rows(docs, own_key=F.col("doc_id"), own_version=F.xxhash64("text"))
     joined = own.join(spans, F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_version") == F.col("version")), "left")
-    left = joined.withColumn("text", without_spans("text", "spans")).filter(F.col("spans").isNull() | (F.trim("text") != ""))
+    left = joined.withColumn("text", without_spans("doc.text", "spans")).filter(F.col("spans").isNull() | (F.trim("text") != ""))
     new = {"text": F.col("text"),
            "n_chars": F.when(F.col("spans").isNull(), F.col("doc.n_chars")).otherwise(F.length("text")).cast("long")}
     return left.select(*(new.get(c, F.col(f"doc.{c}")).alias(c) for c in docs.columns))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import pick, read_table
+from millrace.llm.tables import batch_function, pick, read_table
 
 UNKNOWN = "und"
 FEATURES = 2048
@@ -157,8 +157,7 @@ def language_column(text: str, model: LanguageModel) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([dict(zip(("lang", "score", "ambiguous"), model.predict(t.as_py()))) for t in texts], kind)
 
-    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "lang string, score double, ambiguous boolean")(F.col(text))
+    return batch_function(run, "lang string, score double, ambiguous boolean", text)
 
 
 def held_out(key: str) -> Column:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import arrow_schema, pick, read_table, stored
+from millrace.llm.tables import arrow_schema, batch_function, pick, read_table, stored
 
 MIN_WORDS = 20
 # Words between two starts, on average and at most.
@@ -122,7 +122,7 @@ def repeated_passages(rows: DataFrame, key: str, text: str, min_words: int = MIN
     """
     found = stored(chunk_table(pick(rows, key=key, text=text), min_words), "text_chunks")
     again = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
-    met = found.join(again, "digest")
+    met = stored(found.join(again, "digest"), "repeated_chunks")  # a small part of all chunks
     place = F.struct(F.col("key").isNotNull().alias("keyed"), "key", "version", "start")
     first = met.groupBy("digest").agg(F.min(place).alias("first"))
     later = met.join(first, "digest").filter(
@@ -142,20 +142,21 @@ def repeated_passages(rows: DataFrame, key: str, text: str, min_words: int = MIN
 
 def without_spans(text: str, spans: str) -> Column:
     """The text column without the character ranges that an array column of (start, end) names."""
+    def cut(value: str | None, spans: list[dict] | None) -> str | None:
+        if value is None or not spans:
+            return value
+        at, kept = 0, []
+        for span in sorted(spans, key=lambda s: s["start"]):
+            kept.append(value[at:span["start"]])
+            at = span["end"]
+        return "".join([*kept, value[at:]])
+
     def run(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        out = []
-        for value, cuts in zip(texts.to_pylist(), ranges.to_pylist()):
-            if value is not None and cuts:
-                at, kept = 0, []
-                for cut in sorted(cuts, key=lambda c: c["start"]):
-                    kept.append(value[at:cut["start"]])
-                    at = cut["end"]
-                value = "".join([*kept, value[at:]])
-            out.append(value)
-        return pa.array(out, pa.string())
-
-    run.__annotations__ = {"texts": pa.Array, "ranges": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "string")(F.col(text), F.col(spans))
+        parts = [pa.array(map(cut, texts[at:at + 256].to_pylist(), ranges[at:at + 256].to_pylist()), pa.string())
+                 for at in range(0, max(1, len(texts)), 256)]
+        return pa.concat_arrays(parts)
+
+    return batch_function(run, "string", text, spans)
 
 
 def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import pick, read_table, stored
+from millrace.llm.tables import batch_function, pick, read_table, stored
 from millrace.operators.graph import connected_components
 
 BITS = 64
@@ -92,8 +92,7 @@ def fingerprint_column(text: str, shingle: int) -> Column:
         found = np.array([fingerprint(t.as_py(), shingle) for t in texts], np.uint64)
         return pa.array(found.view(np.int64))
 
-    run.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "long")(F.col(text))
+    return batch_function(run, "long", text)
 
 
 @dataclass(frozen=True)
@@ -230,10 +229,11 @@ def links(found: DataFrame, distance: int) -> DataFrame:
 
 
 def group_fingerprints(rows: DataFrame, distance: int) -> DataFrame:
-    """Each distinct fingerprint's group: (fingerprint, component_id).
+    """Each distinct fingerprint's group: (fingerprint, component, component_id).
 
     ``rows`` has (key, fingerprint) and should be stored, as it is read more
-    than once.  ``component_id`` is the group's smallest key that isn't null.
+    than once.  ``component`` is the group's smallest fingerprint, and
+    ``component_id`` its smallest key that isn't null.
     """
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("key").alias("key")), "distinct_fingerprints")
     partitions = plan_partitions(*bit_statistics(distinct), distance)
@@ -241,7 +241,7 @@ def group_fingerprints(rows: DataFrame, distance: int) -> DataFrame:
     labelled = (distinct.join(joined.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                 .withColumn("component", F.coalesce("component", "fingerprint")))
     least = labelled.groupBy("component").agg(F.min("key").alias("component_id"))
-    return labelled.join(least, "component").select("fingerprint", "component_id")
+    return labelled.join(least, "component").select("fingerprint", "component", "component_id")
 
 
 def near_duplicates(rows: DataFrame, key: str, text: str, shingle: int = 3, distance: int = 2) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +38,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_location(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def batch_function(run: Callable[..., pa.Array], result: str, *columns: str) -> Column:
+    """A column computed from whole Arrow arrays of other columns.
+
+    It counts as non-deterministic, because Spark would otherwise evaluate it
+    a second time for a filter on its result.
+    """
+    names = run.__code__.co_varnames[:len(columns)]
+    run.__annotations__ = dict.fromkeys((*names, "return"), pa.Array)
+    return F.arrow_udf(run, result).asNondeterministic()(*columns)
+
+
 def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
