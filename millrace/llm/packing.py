@@ -169,12 +169,12 @@ def pack(rows: DataFrame, key: str, text: str, tokenizer: str, length: int = 204
         for window in _windows(documents(), breaks, length):
             offset = 0
             for document, start, taken in window:
-                ids = document.ids[start:start + taken].astype("<u4")
+                ids = document.ids[start:start + taken].astype("<i4")
                 out.append((document.key, start, taken, zlib.crc32(ids), len(document.ids), sequence, offset)
-                           + (ids.tolist(),) * with_ids)
+                           + (ids,) * with_ids)
                 offset += taken
             sequence += 1
-            if len(out) >= 4096:
+            if len(out) >= 1024:
                 yield record_batch(out, target)
                 out = []
         if out:

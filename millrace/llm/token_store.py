@@ -228,9 +228,9 @@ def read_documents(store: TokenStore, keys: DataFrame, key: str, with_ids: bool
                 for i in range(number, number + documents):
                     payload.seek(1 + int(upto[i]) * kind.itemsize)
                     size = int(upto[i + 1] - upto[i])
-                    ids = np.frombuffer(payload.read(size * kind.itemsize), kind).astype("<u4")
-                    out.append((name, base + int(upto[i]), size, zlib.crc32(ids)) + (ids.tolist(),) * with_ids)
-                    if len(out) >= 10_000:
+                    ids = np.frombuffer(payload.read(size * kind.itemsize), kind).astype("<i4")
+                    out.append((name, base + int(upto[i]), size, zlib.crc32(ids)) + (ids,) * with_ids)
+                    if len(out) >= 1024:
                         yield record_batch(out, target)
                         out = []
             if out:

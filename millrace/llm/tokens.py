@@ -10,7 +10,6 @@ text at once.  Vocabularies of other kinds get whole texts.
 from __future__ import annotations
 
 import functools
-import json
 import os
 import re
 import string
@@ -63,14 +62,12 @@ class TextEncoder:
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        with open(path, encoding="utf-8") as file:
-            described = json.load(file)
-        splitter = described.get("pre_tokenizer") or {}
-        self.by_piece = (splitter.get("type") == "ByteLevel" and not splitter.get("add_prefix_space")
-                         and not described.get("normalizer"))
         self.tokenizer = Tokenizer.from_file(path)
+        splitter = self.tokenizer.pre_tokenizer
+        self.by_piece = (isinstance(splitter, pre_tokenizers.ByteLevel) and not splitter.add_prefix_space
+                         and self.tokenizer.normalizer is None)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = byte_letters()
