@@ -4,7 +4,8 @@ Iterative proportional fitting scales the token mass of every (source, language,
 topic) cell until the kept tokens have the wanted share for each source, each
 language and each topic at once.  A cell's kept mass over its whole mass is the
 probability with which each of its documents is sampled; no cell gives more than
-it has, so no document is repeated.
+it has, so no document is repeated.  Few cells are scaled in memory, many as a
+stored table; both take the same steps.
 """
 
 from __future__ import annotations
@@ -13,15 +14,18 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import pick, read_table, stored, text_or_empty
+from millrace.session import fresh_location
 
 ATTRIBUTES = ("source", "lang", "topic")
-# Values of an attribute with a target of their own; the smaller ones share the target of their sum.
-MOST_VALUES = 100
-POOLED = "(others)"
+# Up to this many cells are scaled in memory and broadcast; more stay a table.
+HELD_CELLS = 300_000
+STEPS = 1000
+TOLERANCE = 1e-9
 # Kinds of text by what they contain; the first that matches counts.
 TOPIC_PATTERNS = {
     "licence": r"(?i)\blicen[cs]ed? |rights reserved",
@@ -47,7 +51,7 @@ def tempered(masses: pd.Series, temperature: float) -> pd.Series:
 
 
 def rake(available: np.ndarray, members: Sequence[np.ndarray], targets: Sequence[np.ndarray], total: float,
-         steps: int = 1000, tolerance: float = 1e-9) -> np.ndarray:
+         steps: int = STEPS, tolerance: float = TOLERANCE) -> np.ndarray:
     """The mass to keep of each cell.
 
     ``members[a][c]`` is the value that cell c has for attribute a, and
@@ -86,6 +90,58 @@ def cell_probabilities(cells: pd.DataFrame, keep: float, temperature: float,
     return np.divide(kept, available, out=np.full(len(cells), keep), where=available > 0)
 
 
+def _with_targets(cells: DataFrame, name: str, total: float, temperature: float, shares: Shares | None) -> DataFrame:
+    """Add ``<name>_target``, the mass wanted for each cell's value of an attribute."""
+    masses = cells.groupBy(F.col(name).alias("value")).agg(F.sum("available").alias("mass"))
+    if shares is None:
+        weight = F.when(F.col("mass") > 0, F.pow("mass", F.lit(float(temperature)))).otherwise(0.0)
+    else:
+        named = cells.sparkSession.createDataFrame([(v, float(n)) for v, n in shares.items()], "named string, share double")
+        masses = masses.join(named, F.col("value").eqNullSafe(F.col("named")), "left")
+        weight = F.coalesce("share", F.lit(0.0))
+    weights = masses.select("value", weight.alias("weight"))
+    whole = weights.agg(F.sum("weight")).first()[0] or 1.0
+    return (cells.join(weights, F.col(name).eqNullSafe(F.col("value")))
+            .select(*cells.columns, (F.col("weight") / whole * total).alias(f"{name}_target")))
+
+
+def _scaled(cells: DataFrame, name: str) -> DataFrame:
+    """The cells with ``kept`` scaled to the targets of one attribute, as far as they have it."""
+    sums = cells.groupBy(F.col(name).alias("value")).agg(F.sum("kept").alias("now"))
+    scaled = F.when(F.col("now") > 0, F.least(F.col("kept") * (F.col(f"{name}_target") / F.col("now")), "available")).otherwise(0.0)
+    return (cells.join(sums, F.col(name).eqNullSafe(F.col("value")))
+            .select(*(c for c in cells.columns if c != "kept"), scaled.alias("kept")))
+
+
+def probability_table(cells: DataFrame, keep: float, temperature: float, wanted: Mapping[str, Shares]) -> DataFrame:
+    """The cells with the probabilities of ``cell_probabilities``, none of them held in one place.
+
+    Each step's masses are stored, and those of the step before removed.
+    """
+    spark = cells.sparkSession
+    state = cells.select(*ATTRIBUTES, F.col("tokens").cast("double").alias("available"))
+    total = keep * (state.agg(F.sum("available")).first()[0] or 0.0)
+    for name in ATTRIBUTES:
+        state = _with_targets(state, name, total, temperature, wanted.get(name))
+    state = stored(state.withColumn("kept", F.col("available") * keep), "mixture_cells")
+    last = None
+    for _ in range(STEPS):
+        step = state.drop("before").withColumn("before", F.col("kept"))
+        for name in ATTRIBUTES:
+            step = _scaled(step, name)
+        path = fresh_location(spark, "mixture_steps")
+        step.write.parquet(path)
+        state = spark.read.schema(step.schema).parquet(path)
+        if last:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(last)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)  # written by the step before
+        last = path
+        if state.agg(F.sum(F.abs(F.col("kept") - F.col("before")))).first()[0] <= TOLERANCE * max(total, 1e-300):
+            break
+    return state.select(*ATTRIBUTES, F.when(F.col("available") > 0, F.col("kept") / F.col("available"))
+                        .otherwise(float(keep)).alias("probability"))
+
+
 def sample_to_targets(rows: DataFrame, key: str, text: str, source: str, lang: str, topic: str | Column,
                       keep: float = 0.5, temperature: float = 0.7,
                       wanted: Mapping[str, Shares] | None = None, seed: int = 0) -> DataFrame:
@@ -107,25 +163,18 @@ def sample_to_targets(rows: DataFrame, key: str, text: str, source: str, lang: s
                                   F.regexp_count(text_or_empty("text"), F.lit(r"\S+")).cast("long").alias("tokens")),
                       "measured_documents")
     sizes = measured.groupBy(*ATTRIBUTES).agg(F.sum("tokens").alias("tokens"))
-    pooled = measured
-    for name in ATTRIBUTES:
-        largest = [r[0] for r in sizes.groupBy(name).agg(F.sum("tokens").alias("n"))
-                   .orderBy(F.desc("n"), name).limit(MOST_VALUES + 1).collect()]
-        own = F.col(name)
-        if len(largest) > MOST_VALUES:
-            named = [v for v in largest[:MOST_VALUES] if v is not None]
-            own = F.when(own.isin(named) | (own.isNull() if None in largest[:MOST_VALUES] else F.lit(False)), own).otherwise(POOLED)
-        pooled = pooled.withColumn(f"{name}_cell", own)
-    names = [f"{name}_cell" for name in ATTRIBUTES]
-    cells = pooled.groupBy(*names).agg(F.sum("tokens").alias("tokens")).orderBy(*names).toPandas()
-    cells.columns = [*ATTRIBUTES, "tokens"]
-    found = cells.assign(probability=cell_probabilities(cells, keep, temperature, wanted or {}) if len(cells) else [])
-    table = spark.createDataFrame(
-        [tuple(None if pd.isna(v) else v for v in row[:3]) + (float(row[4]),) for row in found.itertuples(index=False)],
-        "source_of string, lang_of string, topic_of string, probability double")
+    cells = sizes.limit(HELD_CELLS + 1).toArrow().to_pandas()
+    if len(cells) > HELD_CELLS:
+        table = probability_table(stored(sizes, "mixture_sizes"), keep, temperature, wanted or {})
+    else:
+        cells = cells.sort_values([*ATTRIBUTES], ignore_index=True)
+        found = cells[[*ATTRIBUTES]].assign(probability=cell_probabilities(cells, keep, temperature, wanted or {}))
+        schema = pa.schema([*((name, pa.string()) for name in ATTRIBUTES), ("probability", pa.float64())])
+        table = F.broadcast(spark.createDataFrame(pa.Table.from_pandas(found, schema, preserve_index=False)))
     drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key", "version"), 11) / float(1 << 53)
-    matched = [F.col(f"{name}_cell").cast("string").eqNullSafe(F.col(f"{name}_of")) for name in ATTRIBUTES]
-    return (pooled.join(F.broadcast(table), matched[0] & matched[1] & matched[2])
+    table = table.toDF(*(f"{name}_of" for name in ATTRIBUTES), "probability")
+    matched = [F.col(name).eqNullSafe(F.col(f"{name}_of")) for name in ATTRIBUTES]
+    return (measured.join(table, matched[0] & matched[1] & matched[2])
             .select(F.col("key").alias(key), "version", *ATTRIBUTES, "tokens", "probability",
                     (drawn < F.col("probability")).alias("sampled")))
 

@@ -34,11 +34,24 @@ def test_sample_has_the_wanted_shares(documents):
         assert found.to_dict() == pytest.approx(shares, abs=0.04)
 
 
+def test_every_value_has_its_own_target(documents, monkeypatch):
+    rows = [(i, "word " * 10, "en" if i % 2 else "de", f"s{i // 4}") for i in range(1200)]
+    for wanted, some in ((None, 0.5), ({"source": {"s7": 1.0, "s290": 1.0}}, 1.0)):
+        found = []
+        for held in (mixing.HELD_CELLS, 2):
+            monkeypatch.setattr(mixing, "HELD_CELLS", held)
+            got = sample_to_targets(documents(rows), "doc_id", "text", "source", "lang", F.lit("all"), wanted=wanted).toPandas()
+            found.append(got.sort_values("doc_id").probability.to_numpy())
+            monkeypatch.undo()
+        expected = [some if not wanted or i // 4 in (7, 290) else 0.0 for i in range(1200)]
+        assert found[0] == pytest.approx(expected) and found[1] == pytest.approx(expected)
+
+
 def test_odd_rows(documents, monkeypatch):
     rows = [(1, None, None, None), (None, "a b", "en", "x"), (2, "", "en", None), (3, "licensed under", "de", "y"), (3, "me@a.b", "de", "z")]
     got = sample_to_targets(documents(rows), "doc_id", "text", "source", "lang", topic_by_pattern("text")).collect()
     assert len(got) == 5 and {r.topic for r in got} == {"general", "licence", "contact"}
     assert all(0 <= r.probability <= 1 for r in got)
-    monkeypatch.setattr(mixing, "MOST_VALUES", 2)
+    monkeypatch.setattr(mixing, "HELD_CELLS", 2)
     assert len(sample_to_targets(documents(rows), "doc_id", "text", "source", "lang", topic_by_pattern("text")).collect()) == 5
     assert sample_to_targets(documents([]), "doc_id", "text", "source", "lang", topic_by_pattern("text")).collect() == []
