@@ -1,17 +1,22 @@
 """Passages that several documents share, by content-defined chunking.
 
-A gear rolling hash over the bytes before each word decides where chunks may
-start, so the same words give the same starts wherever they stand and an
-insertion shifts only the chunks around it.  From each start a chunk runs to the
-first start at least ``min_words`` further on; neighbouring chunks overlap, and
-a shared passage is covered up to a few words at either end.  Chunks with equal
-digests are the same text.  The first document that holds a chunk keeps it.
+A gear rolling hash over the bytes before each word decides where chunks end: at
+the word with the least hash of any ``MOST_WORDS`` in a row.  The same words give
+the same ends wherever they stand, and an insertion shifts only the chunks around
+it.  A chunk is the ``min_words`` words before its end.  With 20 words, any 36
+that two documents share hold a chunk of both, so no such passage is missed;
+shorter ones may be.
+
+Chunks with equal digests show where to look.  There, and ``MOST_WORDS`` words
+further to either side, every run of ``min_words`` words is compared, which
+finds the passage from its first word to its last.  The first document that
+holds a run keeps it.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +27,8 @@ from pyspark.sql import functions as F
 from millrace.llm.tables import arrow_schema, batch_function, pick, read_table, stored
 
 MIN_WORDS = 20
-# Words between two starts, on average and at most.
-WORDS_PER_START = 5
-MOST_WORDS = 64
+# Words from one chunk's end to the next, at most.
+MOST_WORDS = 16
 # The rolling hash covers this many bytes.
 WINDOW = 16
 SLICE_BYTES = 1 << 22
@@ -47,8 +51,8 @@ def rolling_hash(data: np.ndarray) -> np.ndarray:
 
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start, and which of them the rolling hash makes a chunk start."""
-    starts, chosen = [], []
+    """Where words start, and the rolling hash before each of them."""
+    starts, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint16)]
     for at in range(0, len(data), SLICE_BYTES):
         begin = max(0, at - WINDOW)
         part = data[begin:at + SLICE_BYTES]
@@ -59,40 +63,59 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             first[:at - begin] = False
         words = np.flatnonzero(first)
         starts.append(words + begin)
-        chosen.append(rolling_hash(part)[words - 1] < (1 << 16) // WORDS_PER_START)
-    return np.concatenate(starts), np.concatenate(chosen)
+        before = rolling_hash(part)[words - 1]
+        before[words == 0] = 0  # nothing lies before the text
+        hashes.append(before)
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
+def _digests(data: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Digests of byte ranges, without the white space at their ends."""
+    digest = xxhash.xxh64_intdigest
+    return np.array([digest(data[a:b].rstrip()) for a, b in zip(begin.tolist(), end.tolist())], np.uint64).view(np.int64)
+
+
+def _characters(text: str, data: bytes, *offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Byte offsets as character offsets."""
+    if len(data) == len(text):
+        return offsets
+    at = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
+    return tuple(at[o] for o in offsets)
 
 
 def chunks(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, digest) of every chunk of a text, start and end in characters."""
     data = text.encode()
-    view = np.frombuffer(data, np.uint8)
-    words, chosen = _words(view) if len(view) else (np.empty(0, np.int64), np.empty(0, bool))
+    words, hashes = _words(np.frombuffer(data, np.uint8))
     if len(words) < min_words:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    chosen[0] = True
-    starts = np.append(np.flatnonzero(chosen), len(words))  # as word numbers; the end of the text closes the last
-    gaps = np.diff(starts)
-    if gaps.max() > MOST_WORDS:
-        starts = np.unique(np.concatenate((starts, *(np.arange(starts[i], starts[i + 1], MOST_WORDS)
-                                                     for i in np.flatnonzero(gaps > MOST_WORDS)))))
-    closes = np.searchsorted(starts, starts + min_words)
-    opens = np.flatnonzero(closes < len(starts))
+    # The end of the text ends a chunk only if no word does.
+    least = np.append(hashes[min_words:], np.uint16(0xFFFF))
+    windows = np.lib.stride_tricks.sliding_window_view(least, min(MOST_WORDS, len(least)))
+    opens = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
     offsets = np.append(words, len(data))
-    begin, end = offsets[starts[opens]], offsets[starts[closes[opens]]]
-    digest = xxhash.xxh64_intdigest
-    digests = np.array([digest(data[a:b]) for a, b in zip(begin.tolist(), end.tolist())], np.uint64).view(np.int64)
-    if len(data) != len(text):
-        characters = np.concatenate(([0], np.cumsum((view & 0xC0) != 0x80)))
-        begin, end = characters[begin], characters[end]
-    return begin, end, digests
-
+    begin, end = offsets[opens], offsets[opens + min_words]
+    return *_characters(text, data, begin, end), _digests(data, begin, end)
 
-def chunk_table(rows: DataFrame, min_words: int) -> DataFrame:
-    """(key, version, start, end, digest) of all chunks; ``rows`` has (key, text).
 
-    ``version`` is a hash of the whole text: it tells apart texts under one key.
-    """
+def runs(text: str, min_words: int, starts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, end, digest) of every run of ``min_words`` words in or near the chunks with these starts."""
+    data = text.encode()
+    words, _ = _words(np.frombuffer(data, np.uint8))
+    offsets = np.append(words, len(data))
+    places, = _characters(text, data, offsets)
+    at = np.searchsorted(places, starts)
+    first, last = at - MOST_WORDS, at + MOST_WORDS
+    # Ranges that open less those that closed tell which runs lie in any of them.
+    change = np.zeros(len(words) + 1, np.int64)
+    np.add.at(change, np.maximum(first, 0), 1)
+    np.add.at(change, np.clip(last + 1, 0, len(words)), -1)
+    near = np.flatnonzero(np.cumsum(change)[:max(0, len(words) - min_words + 1)] > 0)
+    return places[near], places[near + min_words], _digests(data, offsets[near], offsets[near + min_words])
+
+
+def _table(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
+    """(key, version, start, end, digest) of all that ``find`` returns for (text, ...); ``rows`` has (key, version, text, ...)."""
     schema = f"key {rows.schema['key'].dataType.simpleString()}, version long, start int, end int, digest long"
     target = arrow_schema(schema)
 
@@ -100,14 +123,14 @@ def chunk_table(rows: DataFrame, min_words: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                found = [chunks(t or "", min_words) for t in part.column(2).to_pylist()]
+                found = [find(t or "", *more) for t, *more in zip(*(c.to_pylist() for c in part.columns[2:]))]
                 owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
                 begin, end, digests = (np.concatenate(c) for c in zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(owner)), part.column(1).take(pa.array(owner)),
                      pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(digests)], schema=target)
 
-    return rows.select("key", F.xxhash64("text").alias("version"), "text").mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def repeated_passages(rows: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -120,14 +143,20 @@ def repeated_passages(rows: DataFrame, key: str, text: str, min_words: int = MIN
     one document don't count, and neither do rows that are equal in key and
     text.  Null and short texts have no passages.
     """
-    found = stored(chunk_table(pick(rows, key=key, text=text), min_words), "text_chunks")
+    texts = pick(rows, key=key, text=text).select("key", F.xxhash64("text").alias("version"), "text")
+    found = stored(_table(texts, lambda value: chunks(value, min_words)).drop("end"), "text_chunks")
     again = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
-    met = stored(found.join(again, "digest"), "repeated_chunks")  # a small part of all chunks
+    starts = (found.join(again, "digest").groupBy(F.col("key").alias("of"), F.col("version").alias("of_version"))
+              .agg(F.collect_set("start").alias("starts")))
+    near = texts.join(starts, (F.col("version") == F.col("of_version")) & F.col("key").eqNullSafe(F.col("of")))
+    met = stored(_table(near.select("key", "version", "text", "starts"),
+                        lambda value, starts: runs(value, min_words, starts)), "text_runs")
     place = F.struct(F.col("key").isNotNull().alias("keyed"), "key", "version", "start")
-    first = met.groupBy("digest").agg(F.min(place).alias("first"))
+    first = (met.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").select("digest", "first"))
     later = met.join(first, "digest").filter(
         ~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("version") == F.col("first.version"))))
-    # Chunks that overlap or touch form one passage.
+    # Runs that overlap or touch form one passage.
     own = Window.partitionBy("key", "version").orderBy("start", "end")
     reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
     opened = later.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))

@@ -61,6 +61,24 @@ def test_shared_passages_are_found_in_all_but_the_first_document(shared, documen
         assert texts[r.first_doc_id][r.first_start:].startswith(span[:60])
 
 
+def test_every_passage_of_over_fifty_words_is_found_whole(documents):
+    pick = random.Random(4)
+    held = [words(pick, 51) for _ in range(400)]
+    rows = [(i, f"{words(pick, pick.randint(0, 60))} {i} {held[i % 400]} {i} {words(pick, pick.randint(0, 60))}") for i in range(800)]
+    found = repeated_passages(documents(rows).repartition(4), "doc_id", "text").collect()
+    texts = dict(rows)
+    assert {r.doc_id: texts[r.doc_id][r.start:r.end].strip() for r in found} == {400 + i: p for i, p in enumerate(held)}
+
+
+def test_a_passage_is_found_whole_if_part_of_it_is_held_elsewhere_first(documents):
+    pick = random.Random(6)
+    line = words(pick, 40)
+    passage = f"{words(pick, 12)} {line} {words(pick, 12)}"
+    rows = [(i, f"{words(pick, 50)} {p} {words(pick, 50)}") for i, p in enumerate((line, passage, passage))]
+    found = {r.doc_id: rows[r.doc_id][1][r.start:r.end].strip() for r in repeated_passages(documents(rows), "doc_id", "text").collect()}
+    assert found == {1: line, 2: passage}
+
+
 def test_removal_leaves_clean_text(spark):
     rows = [("one twö three", [(4, 8)]), ("one two", []), ("one", None), (None, [(0, 1)]), ("abcdef", [(4, 6), (0, 1)])]
     df = spark.createDataFrame(rows, "text string, spans array<struct<start: int, end: int>>")
