@@ -1,10 +1,11 @@
 """Token ids of whole texts under a public tokenizer file.
 
 A byte-level vocabulary splits text into words before it merges bytes, and
-white space after a visible character always starts a new word.  Texts are
-therefore cut there, the tokenizers library encodes each distinct piece once,
-and repeated pieces reuse the ids.  The ids equal those of encoding the whole
-text at once.  Vocabularies of other kinds get whole texts.
+white space after a visible character always starts a new word; most
+sentencepiece models join nothing across such a place either.  Texts are
+therefore cut there, the library encodes each distinct piece once, and repeated
+pieces reuse the ids.  The ids equal those of encoding the whole text at once.
+Vocabularies of other kinds get whole texts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ REMEMBERED_PIECES = 500_000
 PIECES_AT_ONCE = 100_000
 SLICE_CHARS = 1_000_000
 
-_WORD_START = re.compile(r"(?<=\S)(?=\s)")
+_WORD_START = re.compile(r"(?<=\S)(?=[ \n])")
 _SPACE_RUN = re.compile(r"\s\s")
+# Where a byte-level vocabulary cuts printable ASCII before it merges bytes.
+_ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^ A-Za-z0-9]+| ")
+# How sentencepiece models write a space.
+SPACE_MARK = "\u2581"
 
 Piece = str | tuple[str]
 
@@ -60,19 +65,8 @@ class _Numbered(dict):
 class TextEncoder:
     """Encodes texts to arrays of ids; strings that look like special tokens are ordinary text."""
 
-    def __init__(self, path: str) -> None:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.tokenizer = Tokenizer.from_file(path)
-        splitter = self.tokenizer.pre_tokenizer
-        self.by_piece = (isinstance(splitter, pre_tokenizers.ByteLevel) and not splitter.add_prefix_space
-                         and self.tokenizer.normalizer is None)
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.letters = byte_letters()
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.marks: dict[str, list[int]] = {"": []}
+    def __init__(self, dtype: type, by_piece: bool, prefix: str = "") -> None:
+        self.dtype, self.by_piece, self.prefix = dtype, by_piece, prefix
         self._forget()
 
     def _forget(self) -> None:
@@ -81,30 +75,17 @@ class TextEncoder:
         self.ends = np.zeros(1 << 16, np.int64)  # ends[i]: where the ids of piece i - 1 end
 
     def _whole(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        """Ids of a text as the library gives them."""
+        raise NotImplementedError
 
-    def _word(self, before: str, word: str) -> list[int]:
-        """Ids of ``before`` (a space or nothing) and a word without white space."""
-        letters = word.rstrip(string.punctuation)
-        if not letters.isalpha():
-            return self._whole(before + word)
-        marks = word[len(letters):]
-        if marks not in self.marks:
-            self.marks[marks] = self._whole(marks)
-        spelled = (before + letters).encode().decode("latin-1").translate(self.letters)
-        return [token.id for token in self.model.tokenize(spelled)] + self.marks[marks]
-
-    def _piece(self, piece: Piece) -> list[int]:
-        if isinstance(piece, tuple):
-            return self._whole(piece[0])
-        if piece[:1] == "\n":
-            return self._whole("\n") + self._word("", piece[1:]) if piece[1:] else self._whole("\n")
-        return self._word(" ", piece)
+    def _pieces(self, pieces: list[Piece]) -> list[list[int]]:
+        """Ids of pieces that ``cut`` made."""
+        raise NotImplementedError
 
     def _learn(self) -> None:
         pending, self.numbers.pending = self.numbers.pending, []
         first = len(self.numbers) - len(pending)
-        new = [self._piece(p) for p in pending]
+        new = self._pieces(pending)
         sizes = np.fromiter(map(len, new), np.int64, len(new))
         used = int(self.ends[first])
         total = used + int(sizes.sum())
@@ -115,7 +96,7 @@ class TextEncoder:
         self.ends[first + 1:first + 1 + len(new)] = used + np.cumsum(sizes)
         self.ids[used:total] = np.fromiter((i for ids in new for i in ids), self.dtype, total - used)
 
-    def _gather(self, pieces: list[Piece], counts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _gather(self, pieces: list[Piece], counts: list[int], with_ids: bool) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces in a row, and how many ids each run of ``counts`` pieces has."""
         which = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
         if self.numbers.pending:
@@ -123,13 +104,13 @@ class TextEncoder:
         starts = self.ends[which]
         sizes = self.ends[which + 1] - starts
         upto = np.concatenate(([0], np.cumsum(sizes)))
-        ids = self.ids[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])]
+        ids = self.ids[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])] if with_ids else self.ids[:0]
         if len(self.numbers) > REMEMBERED_PIECES:
             self._forget()
         return ids, np.diff(upto[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))])
 
-    def encode_all(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the number of ids of each; null has none."""
+    def encode_all(self, texts: Iterable[str | None], with_ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, if asked for, and the number of ids of each; null has none."""
         out: list[tuple[np.ndarray, np.ndarray]] = []
         owners: list[int] = []
         pieces: list[Piece] = []
@@ -141,16 +122,16 @@ class TextEncoder:
                 out.append((ids, np.array([len(ids)])))
                 owners.append(n - 1)
                 continue
-            for part in word_slices(text or "", SLICE_CHARS):
+            for part in word_slices(self.prefix + text if text else "", SLICE_CHARS):
                 found = cut(part)
                 pieces += found
                 counts.append(len(found))
                 owners.append(n - 1)
                 if len(pieces) > PIECES_AT_ONCE:
-                    out.append(self._gather(pieces, counts))
+                    out.append(self._gather(pieces, counts, with_ids))
                     pieces, counts = [], []
         if pieces:
-            out.append(self._gather(pieces, counts))
+            out.append(self._gather(pieces, counts, with_ids))
         sizes = np.zeros(n, np.int64)
         if not out:
             return np.empty(0, self.dtype), sizes
@@ -162,6 +143,80 @@ class TextEncoder:
         return self.encode_all([text])[0]
 
 
+class JsonEncoder(TextEncoder):
+    """A vocabulary file of the tokenizers library."""
+
+    def __init__(self, path: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.tokenizer = Tokenizer.from_file(path)
+        splitter = self.tokenizer.pre_tokenizer
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        super().__init__(np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32,
+                         isinstance(splitter, pre_tokenizers.ByteLevel) and not splitter.add_prefix_space
+                         and self.tokenizer.normalizer is None)
+
+    def _forget(self) -> None:
+        super()._forget()
+        self.parts: dict[str, list[int]] = {}
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _part(self, part: str) -> list[int]:
+        """Ids of a part within which the vocabulary makes no further cut before it merges bytes."""
+        ids = self.parts.get(part)
+        if ids is None:
+            spelled = part.encode().decode("latin-1").translate(self.letters)
+            ids = self.parts[part] = [token.id for token in self.model.tokenize(spelled)]
+        return ids
+
+    def _word(self, before: str, word: str) -> list[int]:
+        """Ids of ``before`` (a space or nothing) and a word without white space."""
+        letters = word.rstrip(string.punctuation)
+        if letters.isalpha():
+            ids = self._part(before + letters)
+            return ids + self._part(word[len(letters):]) if len(letters) < len(word) else ids
+        if word.isascii() and word.isprintable():
+            return [i for part in _ASCII_PARTS.findall(before + word) for i in self._part(part)]
+        return self._whole(before + word)
+
+    def _pieces(self, pieces: list[Piece]) -> list[list[int]]:
+        return [self._whole(p[0]) if isinstance(p, tuple) else
+                self._word(" ", p) if p[:1] != "\n" else
+                self._part("\n") + self._word("", p[1:]) if p[1:] else self._part("\n") for p in pieces]
+
+
+class PieceModelEncoder(TextEncoder):
+    """A model file of the sentencepiece library."""
+
+    def __init__(self, path: str) -> None:
+        from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
+
+        with open(path, "rb") as file:
+            model = ModelProto.FromString(file.read())
+        rules = model.normalizer_spec
+        # Pieces can be encoded one by one if the text stays as it is and no entry goes on past a word's end.
+        by_piece = (rules.name == "identity" and not rules.remove_extra_whitespaces and
+                    not any(_WORD_START.search(p.piece.replace(SPACE_MARK, " ")) for p in model.pieces))
+        prefix = " " if by_piece and rules.add_dummy_prefix else ""
+        if by_piece:
+            rules.add_dummy_prefix = False  # only the text's start gets it, not every piece
+        self.processor = SentencePieceProcessor(model_proto=model.SerializeToString())
+        super().__init__(np.uint16 if len(model.pieces) <= 1 << 16 else np.uint32, by_piece, prefix)
+
+    def _whole(self, text: str) -> list[int]:
+        return self.processor.encode(text)
+
+    def _pieces(self, pieces: list[Piece]) -> list[list[int]]:
+        return self.processor.encode([p[0] if isinstance(p, tuple) else p if p[:1] == "\n" else " " + p for p in pieces],
+                                     num_threads=1)
+
+
 def cut(text: str) -> list[Piece]:
     """Pieces of a text that encode independently.
 
@@ -189,4 +244,4 @@ def word_slices(text: str, size: int) -> Iterator[str]:
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """One encoder per worker process and file."""
-    return TextEncoder(path)
+    return PieceModelEncoder(path) if path.endswith(".model") else JsonEncoder(path)

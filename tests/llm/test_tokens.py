@@ -1,9 +1,11 @@
-"""Ids of piecewise encoding against the tokenizers library on whole texts."""
+"""Ids of piecewise encoding against the libraries on whole texts."""
 
 from __future__ import annotations
 
 import random
 
+from sentencepiece import SentencePieceProcessor
+
 from millrace.llm import tokens
 from millrace.llm.tokens import default_tokenizer, encoder
 
@@ -21,3 +23,13 @@ def test_ids_equal_those_of_whole_texts(monkeypatch):
     ids, sizes = encode.encode_all([*texts, None])
     assert ids.tolist() == [i for found in wanted for i in found]
     assert sizes.tolist() == [*map(len, wanted), 0]
+
+
+def test_sentencepiece_ids_equal_those_of_whole_texts(monkeypatch):
+    path, pick = default_tokenizer("piece_bpe_32k.model"), random.Random(8)
+    whole, encode = SentencePieceProcessor(model_file=path), encoder(path)
+    texts = ["".join(pick.choice(PARTS) for _ in range(pick.randint(0, 14))) for _ in range(3000)]
+    assert encode.by_piece
+    assert [encode.encode(t).tolist() for t in texts] == whole.encode(texts)
+    monkeypatch.setattr(tokens, "SLICE_CHARS", 3)
+    assert encode.encode_all(texts, with_ids=False)[1].tolist() == [*map(len, whole.encode(texts))]
