@@ -1,22 +1,23 @@
 """Passages that several documents share, by content-defined chunking.
 
-A gear rolling hash over the bytes before each word decides where chunks end: at
-the word with the least hash of any ``MOST_WORDS`` in a row.  The same words give
-the same ends wherever they stand, and an insertion shifts only the chunks around
-it.  A chunk is the ``min_words`` words before its end.  With 20 words, any 36
-that two documents share hold a chunk of both, so no such passage is missed;
-shorter ones may be.
-
-Chunks with equal digests show where to look.  There, and ``MOST_WORDS`` words
-further to either side, every run of ``min_words`` words is compared, which
-finds the passage from its first word to its last.  The first document that
-holds a run keeps it.
+A gear rolling hash over the bytes before each word decides where text is cut:
+at the word with the least hash of any ``MOST_WORDS`` in a row.  The same words
+are cut alike wherever they stand, and an insertion shifts only the cuts around
+it.  A chunk reaches from one cut to the first that is ``min_words`` words on or
+more, so chunks vary in length and overlap.  With 20 words, any 51 that two
+documents share hold a whole chunk of both; shorter passages may not.
+
+Chunks that several documents hold are found by their digests.  Each row of
+such chunks lies in a shared passage, which goes on for less than ``REACH``
+words at either end.  Only there are single words compared, with those of every
+other document that holds the outer chunk.  The first document that holds a
+passage keeps it.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +25,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.tables import arrow_schema, batch_function, pick, read_table, stored
+from millrace.llm.tables import arrow_schema, batch_function, pick, read_table, record_batch, stored
 
 MIN_WORDS = 20
-# Words from one chunk's end to the next, at most.
-MOST_WORDS = 16
+# Words from one cut to the next, at most.
+MOST_WORDS = 14
 # The rolling hash covers this many bytes.
-WINDOW = 16
+WINDOW = 8
+# A shared passage ends within so many words of its outer chunks.
+REACH = 2 * MOST_WORDS
 SLICE_BYTES = 1 << 22
 
 
@@ -41,7 +44,7 @@ def gear() -> np.ndarray:
 
 
 def rolling_hash(data: np.ndarray) -> np.ndarray:
-    """For each byte, the sum of the last 16 bytes' gear numbers, the one k bytes back shifted by k."""
+    """For each byte, the sum of the last bytes' gear numbers, the one k bytes back shifted by k."""
     value, width = gear()[data], 1
     while width < WINDOW:
         further = value.copy()
@@ -69,68 +72,114 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def _digests(data: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Digests of byte ranges, without the white space at their ends."""
-    digest = xxhash.xxh64_intdigest
-    return np.array([digest(data[a:b].rstrip()) for a, b in zip(begin.tolist(), end.tolist())], np.uint64).view(np.int64)
-
-
-def _characters(text: str, data: bytes, *offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Byte offsets as character offsets."""
+def _offsets(text: str) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """The text's bytes, where its words start and where the text ends, in bytes and in characters, and the words' hashes."""
+    data = text.encode()
+    words, hashes = _words(np.frombuffer(data, np.uint8))
+    offsets = np.append(words, len(data))
     if len(data) == len(text):
-        return offsets
+        return data, offsets, offsets, hashes
     at = np.concatenate(([0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)))
-    return tuple(at[o] for o in offsets)
+    return data, offsets, at[offsets], hashes
 
 
 def chunks(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, digest) of every chunk of a text, start and end in characters."""
-    data = text.encode()
-    words, hashes = _words(np.frombuffer(data, np.uint8))
-    if len(words) < min_words:
+    data, offsets, places, hashes = _offsets(text)
+    n = len(hashes)
+    if n < min_words:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
-    # The end of the text ends a chunk only if no word does.
-    least = np.append(hashes[min_words:], np.uint16(0xFFFF))
-    windows = np.lib.stride_tricks.sliding_window_view(least, min(MOST_WORDS, len(least)))
-    opens = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    offsets = np.append(words, len(data))
-    begin, end = offsets[opens], offsets[opens + min_words]
-    return *_characters(text, data, begin, end), _digests(data, begin, end)
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, min(MOST_WORDS, n))
+    cuts = np.unique(np.concatenate(([0, n], windows.argmin(axis=1) + np.arange(len(windows)))))
+    closes = np.searchsorted(cuts, cuts + min_words)
+    opens = cuts[closes < len(cuts)]
+    ends = cuts[closes[closes < len(cuts)]]
+    digest = xxhash.xxh64_intdigest
+    digests = [digest(data[a:b].rstrip()) for a, b in zip(offsets[opens].tolist(), offsets[ends].tolist())]
+    return places[opens], places[ends], np.array(digests, np.uint64).view(np.int64)
 
 
-def runs(text: str, min_words: int, starts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, digest) of every run of ``min_words`` words in or near the chunks with these starts."""
-    data = text.encode()
-    words, _ = _words(np.frombuffer(data, np.uint8))
-    offsets = np.append(words, len(data))
-    places, = _characters(text, data, offsets)
-    at = np.searchsorted(places, starts)
-    first, last = at - MOST_WORDS, at + MOST_WORDS
-    # Ranges that open less those that closed tell which runs lie in any of them.
-    change = np.zeros(len(words) + 1, np.int64)
-    np.add.at(change, np.maximum(first, 0), 1)
-    np.add.at(change, np.clip(last + 1, 0, len(words)), -1)
-    near = np.flatnonzero(np.cumsum(change)[:max(0, len(words) - min_words + 1)] > 0)
-    return places[near], places[near + min_words], _digests(data, offsets[near], offsets[near + min_words])
-
-
-def _table(rows: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray, np.ndarray]]) -> DataFrame:
-    """(key, version, start, end, digest) of all that ``find`` returns for (text, ...); ``rows`` has (key, version, text, ...)."""
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, version long, start int, end int, digest long"
+def steps(text: str, borders: list[int], sides: list[bool]) -> Iterator[tuple[list[int], list[int]]]:
+    """For each chunk border, the words beyond it: hashes of the next 1, 2, 3, ... words, and where each ends.
+
+    Words are taken to the right where ``sides`` is true, else to the left.
+    """
+    data, offsets, places, _ = _offsets(text)
+    for word, right in zip(np.searchsorted(places, borders).tolist(), sides):
+        hashed, found = xxhash.xxh32(), []
+        beyond = range(word, min(word + REACH, len(offsets) - 1)) if right else range(word - 1, max(word - 1 - REACH, -1), -1)
+        for i in beyond:
+            hashed.update(data[offsets[i]:offsets[i + 1]].rstrip() + b" ")
+            found.append(hashed.intdigest() - (1 << 31))
+        yield found, places[np.array(beyond, np.int64) + right].tolist()
+
+
+def _all_chunks(texts: DataFrame, min_words: int) -> DataFrame:
+    """(key, version, start, end, digest) of all chunks of (key, version, text)."""
+    schema = f"key {texts.schema['key'].dataType.simpleString()}, version long, start int, end int, digest long"
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                found = [find(t or "", *more) for t, *more in zip(*(c.to_pylist() for c in part.columns[2:]))]
-                owner = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+                found = [chunks(t or "", min_words) for t in part.column(2).to_pylist()]
+                owner = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
                 begin, end, digests = (np.concatenate(c) for c in zip(*found))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(owner)), part.column(1).take(pa.array(owner)),
-                     pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(digests)], schema=target)
+                yield pa.RecordBatch.from_arrays([part.column(0).take(owner), part.column(1).take(owner), pa.array(begin, pa.int32()),
+                                                  pa.array(end, pa.int32()), pa.array(digests)], schema=target)
+
+    return texts.mapInArrow(run, schema)
+
+
+def _all_steps(texts: DataFrame) -> DataFrame:
+    """(key, version, digest, right, start, end, hashes, places) for every border in ``borders`` of (key, version, text, borders)."""
+    schema = (f"key {texts.schema['key'].dataType.simpleString()}, version long, digest long, right boolean, "
+              "start int, end int, hashes array<int>, places array<int>")
+    target = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, version, text, borders in zip(*(c for c in batch.columns)):
+                own = borders.as_py()
+                sides = [b["right"] for b in own]
+                beyond = steps(text.as_py(), [b["end" if b["right"] else "start"] for b in own], sides)
+                rows = [(key.as_py(), version.as_py(), b["digest"], b["right"], b["start"], b["end"], *found) for b, found in zip(own, beyond)]
+                yield record_batch(rows, target)
+
+    return texts.mapInArrow(run, schema)
+
+
+def _holder() -> Column:
+    """Documents in their order, with a place in them."""
+    return F.struct(F.col("key").isNotNull().alias("keyed"), "key", "version", "start")
 
-    return rows.mapInArrow(run, schema)
+
+def _in_another(first: str) -> Column:
+    return ~(F.col("key").eqNullSafe(F.col(f"{first}.key")) & (F.col("version") == F.col(f"{first}.version")))
+
+
+def _longer(borders: DataFrame) -> DataFrame:
+    """Chunks with the words beyond a border up to which an earlier document goes on alike: (key, version, start, end, first)."""
+    tried = borders.select("border", "key", "version", "digest", "right", "start", "end",
+                           F.posexplode(F.arrays_zip("hashes", "places")).alias("n", "step")).select(
+        "border", "digest", "right", "n", F.col("step.hashes").alias("hash"), "key", "version",
+        F.when(F.col("right"), F.col("start")).otherwise(F.col("step.places")).alias("start"),
+        F.when(F.col("right"), F.col("step.places")).otherwise(F.col("end")).alias("end"))
+    same = ["digest", "right", "n", "hash"]
+    first = tried.groupBy(*same).agg(F.min(_holder()).alias("first"))
+    return (tried.join(first, same).filter(_in_another("first")).groupBy("border")
+            .agg(F.max(F.struct("n", "key", "version", "start", "end", "first")).alias("found"))
+            .select("found.key", "found.version", "found.start", "found.end", "found.first"))
+
+
+def _outer_borders(later: DataFrame) -> DataFrame:
+    """(digest, right) of the chunks at either end of a row of touching ones."""
+    own = Window.partitionBy("key", "version").orderBy("start", "end")
+    reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    sides = F.array(F.when(reached.isNull() | (F.col("start") > reached), False),
+                    F.when(F.coalesce(F.lead("start").over(own) > F.col("end"), F.lit(True)), True))
+    return later.select("digest", sides.alias("sides")).select("digest", F.explode(F.array_compact("sides")).alias("right")).distinct()
 
 
 def repeated_passages(rows: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -144,22 +193,21 @@ def repeated_passages(rows: DataFrame, key: str, text: str, min_words: int = MIN
     text.  Null and short texts have no passages.
     """
     texts = pick(rows, key=key, text=text).select("key", F.xxhash64("text").alias("version"), "text")
-    found = stored(_table(texts, lambda value: chunks(value, min_words)).drop("end"), "text_chunks")
-    again = found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest")
-    starts = (found.join(again, "digest").groupBy(F.col("key").alias("of"), F.col("version").alias("of_version"))
-              .agg(F.collect_set("start").alias("starts")))
-    near = texts.join(starts, (F.col("version") == F.col("of_version")) & F.col("key").eqNullSafe(F.col("of")))
-    met = stored(_table(near.select("key", "version", "text", "starts"),
-                        lambda value, starts: runs(value, min_words, starts)), "text_runs")
-    place = F.struct(F.col("key").isNotNull().alias("keyed"), "key", "version", "start")
-    first = (met.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("digest", "first"))
-    later = met.join(first, "digest").filter(
-        ~(F.col("key").eqNullSafe(F.col("first.key")) & (F.col("version") == F.col("first.version"))))
-    # Runs that overlap or touch form one passage.
+    found = _all_chunks(texts, min_words)  # computed twice, which costs less than storing every chunk
+    again = stored(found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest"), "repeated_digests")
+    held = stored(found.join(again, "digest"), "repeated_chunks")
+    first = held.groupBy("digest").agg(F.min(_holder()).alias("first"))
+    later = stored(held.join(first, "digest").filter(_in_another("first")), "later_chunks")
+    borders = (held.join(_outer_borders(later), "digest").groupBy(F.col("key").alias("of"), F.col("version").alias("of_version"))
+               .agg(F.collect_set(F.struct("digest", "right", "start", "end")).alias("borders")))
+    near = texts.join(borders, (F.col("version") == F.col("of_version")) & F.col("key").eqNullSafe(F.col("of")))
+    beyond = stored(_all_steps(near.select("key", "version", "text", "borders"))
+                    .withColumn("border", F.monotonically_increasing_id()), "passage_borders")
+    spans = later.select("key", "version", "start", "end", "first").unionByName(_longer(beyond))
+    # Spans that overlap or touch form one passage.
     own = Window.partitionBy("key", "version").orderBy("start", "end")
-    reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    opened = later.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
+    upto = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.when(F.col("start") <= upto, 0).otherwise(1))
     passages = opened.withColumn("passage", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
     return (passages.groupBy("key", "version", "passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),

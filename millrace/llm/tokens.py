@@ -109,8 +109,13 @@ class TextEncoder:
             self._forget()
         return ids, np.diff(upto[np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))])
 
-    def encode_all(self, texts: Iterable[str | None], with_ids: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, if asked for, and the number of ids of each; null has none."""
+    def encode_all(self, texts: Iterable[str | None], with_ids: bool = True,
+                   prefix: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, if asked for, and the number of ids of each; null has none.
+
+        ``prefix`` goes before each text that isn't empty, in place of the vocabulary's own.
+        """
+        prefix = self.prefix if prefix is None else prefix
         out: list[tuple[np.ndarray, np.ndarray]] = []
         owners: list[int] = []
         pieces: list[Piece] = []
@@ -122,7 +127,7 @@ class TextEncoder:
                 out.append((ids, np.array([len(ids)])))
                 owners.append(n - 1)
                 continue
-            for part in word_slices(self.prefix + text if text else "", SLICE_CHARS):
+            for part in word_slices(prefix + text if text else "", SLICE_CHARS):
                 found = cut(part)
                 pieces += found
                 counts.append(len(found))

@@ -20,7 +20,7 @@ def words(pick: random.Random, n: int) -> str:
 def test_rolling_hash_follows_its_definition():
     data = np.frombuffer(words(random.Random(1), 60).encode(), np.uint8)
     table = gear().tolist()
-    wanted = [sum(table[data[i - k]] << k for k in range(16) if i >= k) % 2**16 for i in range(len(data))]
+    wanted = [sum(table[data[i - k]] << k for k in range(passages.WINDOW) if i >= k) % 2**16 for i in range(len(data))]
     assert rolling_hash(data).tolist() == wanted
 
 
@@ -70,6 +70,30 @@ def test_every_passage_of_over_fifty_words_is_found_whole(documents):
     assert {r.doc_id: texts[r.doc_id][r.start:r.end].strip() for r in found} == {400 + i: p for i, p in enumerate(held)}
 
 
+def covered(texts, length):
+    """For each document, the words in runs of ``length`` words that an earlier document holds, by plain comparison."""
+    seen, found = set(), {}
+    for key, text in sorted(texts.items()):
+        own = text.split()
+        runs = [" ".join(own[i:i + length]) for i in range(len(own) - length + 1)]
+        found[key] = {w for i, run in enumerate(runs) if run in seen for w in range(i, i + length)}
+        seen.update(runs)
+    return found
+
+
+def test_words_found_are_those_of_a_plain_comparison(documents):
+    pick = random.Random(9)
+    pool = [words(pick, n) for n in (5, 15, 30, 51, 60, 90) for _ in range(3)]
+    texts = {i: " ".join(pick.choice(pool) if pick.random() < 0.6 else words(pick, pick.randint(1, 40)) for _ in range(8)) for i in range(150)}
+    found = {key: set() for key in texts}
+    for r in repeated_passages(documents([*texts.items()]).repartition(3), "doc_id", "text").collect():
+        first = len(texts[r.doc_id][:r.start].split())
+        found[r.doc_id] |= set(range(first, first + len(texts[r.doc_id][r.start:r.end].split())))
+    must, may = covered(texts, 51), covered(texts, 20)
+    assert sum(map(len, must.values())) > 5000
+    assert all(must[key] <= found[key] <= may[key] for key in texts)
+
+
 def test_a_passage_is_found_whole_if_part_of_it_is_held_elsewhere_first(documents):
     pick = random.Random(6)
     line = words(pick, 40)
