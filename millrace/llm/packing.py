@@ -2,7 +2,7 @@
 
 The token stream of each input partition is cut into windows of at most
 ``length`` tokens.  Cuts fall between documents, after sentences, or, where
-neither comes for a whole window, anywhere.  Dynamic programming picks the
+neither comes for a while, every few tokens.  Dynamic programming picks the
 cuts with the least padding plus penalties for cutting inside documents:
 
     cost(j) = penalty(j) + min over i of cost(i) + length - (position(j) - position(i))
@@ -31,6 +31,8 @@ from millrace.llm.tokens import default_tokenizer, encoder
 # What a cut costs, in tokens of padding that would be as bad.
 SENTENCE_PENALTY = 16
 FORCED_PENALTY = 64
+# Tokens without a natural cut after which one is offered anyway.
+FORCED_STRIDE = 32
 # Tokens planned together; the last window of a block is planned again with the next.
 BLOCK_TOKENS = 1 << 20
 
@@ -50,13 +52,16 @@ def possible_cuts(inner: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.
     """Sorted cut positions from 0 to the stream's end, and each one's penalty.
 
     ``inner`` are positions after sentences, ``ends`` those after documents.
-    Gaps of more than ``length`` tokens get forced cuts, counted from both of
-    their sides, so that full windows fit against either neighbour.
+    Wider gaps get forced cuts every ``FORCED_STRIDE`` tokens.  In gaps of more
+    than ``length`` tokens further ones are counted from both sides, so that
+    full windows fit against either neighbour.
     """
     positions = np.unique(np.concatenate(([0], inner, ends)))
-    wide = np.flatnonzero(np.diff(positions) > length)
+    stride = min(FORCED_STRIDE, length)
+    wide = np.flatnonzero(np.diff(positions) > stride)
     forced = [cuts for left, right in zip(positions[wide], positions[wide + 1])
-              for cuts in (np.arange(left + length, right, length), np.arange(right - length, left, -length))]
+              for cuts in (np.arange(left + stride, right, stride),
+                           np.arange(left + length, right, length), np.arange(right - length, left, -length))]
     if forced:
         positions = np.unique(np.concatenate((positions, *forced)))
     penalties = np.full(len(positions), FORCED_PENALTY, np.int64)

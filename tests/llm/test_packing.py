@@ -60,6 +60,15 @@ def test_every_id_lies_in_exactly_one_piece(spark, documents, monkeypatch):
     assert len(sequences) * 256 <= 1.05 * total + 3 * 256
 
 
+def test_documents_without_sentences_leave_little_padding():
+    no_breaks = np.zeros(100, bool)
+    for size in (1100, 1400, 2040):
+        documents = [packing._Document(i, np.full(size, 7)) for i in range(200)]
+        windows = list(packing._windows(documents, no_breaks, 2048))
+        assert sum(n for w in windows for *_, n in w) == 200 * size
+        assert len(windows) * 2048 <= 1.03 * 200 * size
+
+
 def test_blocks_change_only_where_planning_restarts(spark, documents, monkeypatch):
     assert pack(documents([]), "doc_id", "text", default_tokenizer()).collect() == []
     ids = [packing._Document(i, np.arange(1, 300 + i)) for i in range(40)]
