@@ -23,6 +23,8 @@ from millrace.llm.tables import pick, read_table, stored
 SHARD_ROWS = 50_000
 LEAF_ROWS = 128
 SCALE = 1024
+# Stands for a result that isn't there yet.
+NO_SCORE = np.iinfo(np.int64).min
 
 
 class BallTree:
@@ -85,23 +87,23 @@ class Best:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
         self.ids, self.vectors = ids, vectors
-        self.scores, self.found = np.full((len(ids), k), -np.inf), np.full((len(ids), k), np.iinfo(np.int64).max)
+        self.scores, self.found = np.full((len(ids), k), NO_SCORE), np.full((len(ids), k), np.iinfo(np.int64).max)
 
     def offer(self, which: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Merge new scores of some queries; equal scores go to smaller ids, a query never to itself."""
-        scores = np.where(ids == self.ids[which, None], -np.inf, scores)
+        scores = np.where(ids == self.ids[which, None], NO_SCORE, scores.astype(np.int64))
         gains = (scores >= self.scores[which, -1:]).any(axis=1)
         which, scores = which[gains], scores[gains]
         all_scores = np.concatenate((self.scores[which], scores), axis=1)
         all_ids = np.concatenate((self.found[which], np.broadcast_to(ids, scores.shape)), axis=1)
-        order = np.lexsort((all_ids, -all_scores))[:, :self.scores.shape[1]]
+        order = np.lexsort((all_ids, ~all_scores))[:, :self.scores.shape[1]]  # highest score first
         self.scores[which] = np.take_along_axis(all_scores, order, axis=1)
         self.found[which] = np.take_along_axis(all_ids, order, axis=1)
 
     def rows(self) -> pa.RecordBatch:
-        query, place = np.nonzero(np.isfinite(self.scores))
+        query, place = np.nonzero(self.scores != NO_SCORE)
         return pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(self.found[query, place]),
-                                           pa.array(self.scores[query, place].astype(np.int64))], ["query_id", "vec_id", "score"])
+                                           pa.array(self.scores[query, place])], ["query_id", "vec_id", "score"])
 
 
 def _packed(**arrays: np.ndarray) -> bytes:
@@ -183,7 +185,7 @@ def top_inner_products(rows: DataFrame, key: str, vector: str, is_query: Column,
                     floor = arrays["scores"][:, -1]
                     best.scores[:] = floor[:, None]
                     tree.search(best)
-                    best.scores[best.found == np.iinfo(np.int64).max] = -np.inf
+                    best.scores[best.found == np.iinfo(np.int64).max] = NO_SCORE
                 yield best.rows()
 
     found = steps.mapInArrow(search, "query_id long, vec_id long, score long")
