@@ -85,3 +85,50 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
+
+
+def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The heaviest path that starts at each node of an acyclic graph, as its next node.
+
+    ``nodes`` has (node, weight) with weights of 0 or more, ``edges`` has
+    (parent, child).  A path may end anywhere.  Among equally heavy ones the one
+    with the fewest nodes wins, then the one with the smaller node where they
+    first differ.  Returns (node, total, length, next); next is null where the path
+    ends.  Nodes that lead into a cycle have no heaviest path and are left out.
+
+    Nodes are settled from the ends upwards: one as soon as all its children
+    are.  There are as many rounds as the longest path has nodes, and each
+    touches only the nodes still open.
+    """
+    links = _cut(edges.select("parent", "child").distinct())
+    children = links.groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("open_children"))
+    none = F.lit(None).cast(f"struct<lighter: bigint, length: bigint, child: {nodes.schema['node'].dataType.simpleString()}>")
+    waiting = _cut(nodes.select("node", F.col("weight").cast("bigint").alias("weight"))
+                   .join(children, "node", "left").withColumn("open_children", F.coalesce("open_children", F.lit(0)))
+                   .withColumn("best", none))
+    rounds: list[DataFrame] = []
+    while True:
+        goes_on = F.coalesce(F.col("best.lighter") < 0, F.lit(False))  # more nodes without more weight lose
+        ready = waiting.filter("open_children = 0").select(
+            "node", F.when(goes_on, F.col("weight") - F.col("best.lighter")).otherwise(F.col("weight")).alias("total"),
+            F.when(goes_on, F.col("best.length") + 1).otherwise(F.lit(1)).cast("bigint").alias("length"),
+            F.when(goes_on, F.col("best.child")).alias("next"))
+        if rounds and ready.isEmpty():
+            break
+        rounds.append(ready)
+        found = (links.join(ready, links["child"] == ready["node"])
+                 .groupBy(F.col("parent").alias("node"))
+                 .agg(F.count(F.lit(1)).alias("settled"), F.min(F.struct((-F.col("total")).alias("lighter"), "length", "child")).alias("found")))
+        waiting = _cut(waiting.filter("open_children > 0").join(found, "node", "left").select(
+            "node", "weight", (F.col("open_children") - F.coalesce("settled", F.lit(0))).alias("open_children"),
+            F.least("best", "found").alias("best")))
+        if len(rounds) == LEVELS_TOGETHER:
+            rounds = [_cut(_union(rounds))]
+    return _union(rounds)
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    first, *others = tables
+    for table in others:
+        first = first.unionByName(table)
+    return first

@@ -191,6 +191,47 @@ def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return count_tokens(source_table(spark, source_dir, "app_log"))
 
 
+# --------------------------------------------------------------------------- message templates
+
+ANY_WORD = "<*>"
+# A word is a variable part if so many times fewer kinds of message have it in its place than have the fixed words.
+RARER = 10
+
+
+def message_words(message: str | Column) -> Column:
+    """The words of a message, those with a digit replaced by ``<*>``."""
+    return F.transform(F.regexp_extract_all(message, F.lit(r"(\S+)")), lambda w: F.when(w.rlike(r"\p{Nd}"), ANY_WORD).otherwise(w))
+
+
+def template_records(records: DataFrame, root: str) -> DataFrame:
+    """Each record of (file_name, line_no, message) with its template.
+
+    Messages of as many words are compared place by place.  A word's support is
+    the number of different messages that have it in its place.  The better
+    supported half of a message's words is fixed; of the others those with much
+    less support become ``<*>``.  Work is shared out by single words, so a
+    message kind that fills the log weighs no more than any other.
+    """
+    worded = store_and_read(records.select("file_name", "line_no", message_words("message").alias("words")), f"{root}/worded")
+    kinds = store_and_read(worded.select("words").distinct().withColumn("kind", F.monotonically_increasing_id()), f"{root}/kinds")
+    placed = kinds.select("kind", F.size("words").alias("n"), F.posexplode("words").alias("place", "word"))
+    support = placed.groupBy("n", "place", "word").agg(F.count(F.lit(1)).alias("support"))
+    supported = (placed.join(support, ["n", "place", "word"]).groupBy("kind")
+                 .agg(F.array_sort(F.collect_list(F.struct("place", "word", "support"))).alias("parts")))
+    fixed = F.get(F.sort_array("parts.support", asc=False), F.ceil(F.size("parts") / 2).cast("int") - 1)
+    shown = F.transform("parts", lambda p: F.when(p["support"] * RARER < F.col("fixed"), ANY_WORD).otherwise(p["word"]))
+    templates = kinds.join(supported, "kind", "left").withColumn("fixed", fixed).select(
+        "words", F.coalesce(F.array_join(shown, " "), F.lit("")).alias("template"))
+    return store_and_read(worded.join(templates, "words").select("file_name", "line_no", "template"), f"{root}/record_templates")
+
+
+def log_message_templates(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The few templates behind all log messages, and how many records each has."""
+    root = root or fresh_location(spark, "log_templates")
+    records = parse_record_headers(source_table(spark, source_dir, "app_log").dropDuplicates(["file_name", "line_no"]))
+    return template_records(records, root).groupBy("template").agg(F.count(F.lit(1)).alias("n_records"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 
 RECORDS_CTE = r"""

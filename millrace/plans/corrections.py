@@ -10,6 +10,7 @@ from millrace.functions.timeparts import parse_utc, utc_date
 from millrace.plans.sales import ORDER_COLUMNS, clean_lines, clean_orders, silver_orders_build
 from millrace.session import fresh_location
 from millrace.sources.tables import source_table, store_and_read
+from millrace.sources.versions import TableGroup
 
 DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"
 MONEY = "decimal(38,6)"
@@ -35,15 +36,20 @@ def recover_orders(quarantine: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_recovery(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Move orders with a day-first time from quarantine to silver; returns those moved.
 
-    ``root`` gets new versions of both tables, ``orders`` and ``quarantine``,
-    written from the ones that the silver build stored.
+    ``root`` keeps both tables, ``orders`` and ``quarantine``.  The first run
+    fills them from the silver build; later runs start from what is stored, so
+    they find nothing more to recover and change neither table.
     """
     root = root or fresh_location(spark, "quarantine_recovery")
-    orders = silver_orders_build(spark, source_dir, root=f"{root}/before")
-    recovered, rest = recover_orders(spark.read.parquet(f"{root}/before/quarantine"))
-    recovered = store_and_read(recovered, f"{root}/recovered")
-    store_and_read(orders.unionByName(recovered), f"{root}/orders")
-    store_and_read(rest, f"{root}/quarantine")
+    silver = TableGroup(spark, f"{root}/silver")
+    if silver.current() is None:
+        silver_orders_build(spark, source_dir, root=f"{root}/build")
+        silver.replace(orders=spark.read.parquet(f"{root}/build/orders"), quarantine=spark.read.parquet(f"{root}/build/quarantine"))
+    orders, quarantine = silver.current("orders", "quarantine")
+    recovered, rest = recover_orders(quarantine)
+    recovered = store_and_read(recovered, fresh_location(spark, "recovered_orders"))
+    if not recovered.isEmpty():
+        silver.replace(orders=orders.unionByName(recovered), quarantine=rest)
     return recovered
 
 

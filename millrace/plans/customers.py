@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.similarity import grams, jaccard, similar_texts
 from millrace.plans.sales import SILVER_ORDERS_SQL, clean_orders, silver_sales_frame
 from millrace.session import fresh_location
 from millrace.sources.tables import source_table, store_and_read
+from millrace.sources.versions import TableGroup
 
 PERSONAL_COLUMNS = ("full_name", "email")
 SEGMENTS = 4
@@ -32,23 +34,91 @@ def without_personal_data(table: DataFrame, erased: DataFrame) -> DataFrame:
 
 
 def erase_deleted_accounts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Write accounts and their change feed without personal data of deleted accounts; report what was erased.
+    """Erase personal data of deleted accounts from the stored accounts and their change feed; report what was erased.
 
-    The new tables go to a folder of their own, which has the layout of
-    ``source_dir``: whoever switches to it does so after both are complete.
+    ``root`` keeps both tables.  The first run takes them from ``source_dir``,
+    later ones rewrite what is stored.  Readers of ``root`` see the new tables
+    once both are complete.
     """
     root = root or fresh_location(spark, "erased_accounts")
     names = ("accounts", "account_changelog")
-    tables = {name: source_table(spark, source_dir, name) for name in names}
-    erased = store_and_read(erased_accounts(tables["account_changelog"]), f"{root}/erased")
+    stored = TableGroup(spark, f"{root}/tables")
+    tables = dict(zip(names, stored.current(*names) or (source_table(spark, source_dir, name) for name in names)))
+    erased = store_and_read(erased_accounts(tables["account_changelog"]), fresh_location(spark, "erased_ids"))
     held = F.coalesce(*PERSONAL_COLUMNS).isNotNull()
     report = erased
     for name, count in zip(names, ("n_account_rows", "n_change_rows")):
-        store_and_read(without_personal_data(tables[name], erased), f"{root}/{name}.parquet")
         rows = tables[name].filter(held).groupBy("account_id").agg(F.count(F.lit(1)).alias(count))
         report = report.join(rows, "account_id", "left")
-    return report.select("account_id", "deleted_at", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-                                                       for c in ("n_account_rows", "n_change_rows")))
+    report = store_and_read(report.select("account_id", "deleted_at", *(
+        F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_account_rows", "n_change_rows"))), fresh_location(spark, "erasures"))
+    stored.replace(**{name: without_personal_data(table, erased) for name, table in tables.items()})
+    return report
+
+
+# --------------------------------------------------------------------------- duplicates
+
+def _comparable(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+
+
+def duplicate_pairs(accounts: DataFrame, threshold: float = 0.6) -> DataFrame:
+    """Pairs of accounts with similar names or similar e-mail addresses, and both similarities.
+
+    Of an address only the part before its last @ is compared.  Similar texts
+    are found among the distinct ones; accounts are paired afterwards.
+    """
+    people = accounts.select("account_id", _comparable(F.col("full_name")).alias("name"),
+                             _comparable(F.regexp_replace("email", "@[^@]*$", "")).alias("email"))
+    found = None
+    for field in ("name", "email"):
+        owners = people.filter(F.col(field) != "").select("account_id", F.col(field).alias("text"))
+        alike = similar_texts(owners.select("text"), threshold)
+        repeated = owners.groupBy("text").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        pairs = alike.unionByName(repeated.select(F.col("text").alias("text_a"), F.col("text").alias("text_b")))
+        both = (pairs.join(owners.toDF("a", "text_a"), "text_a").join(owners.toDF("b", "text_b"), "text_b")
+                .filter((F.col("a") < F.col("b")) | ((F.col("a") > F.col("b")) & (F.col("text_a") != F.col("text_b"))))
+                .select(F.least("a", "b").alias("account_a"), F.greatest("a", "b").alias("account_b")))
+        found = both if found is None else found.unionByName(both).distinct()
+    known = people.select("account_id", grams("name").alias("name"), grams("email").alias("email"))
+    for side in "ab":
+        found = found.join(known.toDF(f"account_{side}", f"name_{side}", f"email_{side}"), f"account_{side}")
+    return found.select("account_a", "account_b", jaccard("name_a", "name_b").alias("name_similarity"),
+                        jaccard("email_a", "email_b").alias("email_similarity"))
+
+
+def account_duplicate_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that probably belong to the same customer."""
+    return duplicate_pairs(source_table(spark, source_dir, "accounts"))
+
+
+# --------------------------------------------------------------------------- waiting times
+
+def waiting_times(orders: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per segment, the share of customers still waiting to order again after each number of days.
+
+    A wait goes from one order date of an account to its next.  The last one is
+    open until the newest order date of all and counts as waiting up to there.
+    """
+    dates = orders.filter("account_id IS NOT NULL").select("account_id", "order_date").distinct()
+    following = F.lead("order_date").over(Window.partitionBy("account_id").orderBy("order_date"))
+    newest = dates.agg(F.max("order_date").alias("newest"))
+    segment = F.lower(F.trim("segment"))
+    known = accounts.select("account_id", F.when(segment != "", segment).alias("segment"))
+    waits = dates.withColumn("next", following).join(F.broadcast(newest)).join(known, "account_id", "left")
+    lengths = (waits.groupBy("segment", F.datediff(F.coalesce("next", "newest"), "order_date").alias("days"))
+               .agg(F.count(F.lit(1)).alias("n_ending"), F.count("next").alias("n_ordered")))
+    longer = Window.partitionBy("segment").orderBy(F.desc("days"))
+    waiting = lengths.withColumn("n_waiting", F.sum("n_ending").over(longer))
+    shorter = Window.partitionBy("segment").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return waiting.select("segment", "days", "n_waiting", "n_ordered",
+                          F.product(1 - F.col("n_ordered") / F.col("n_waiting")).over(shorter).alias("share_waiting"))
+
+
+def reorder_waiting_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long customers of each segment take to order again, counting those who haven't yet."""
+    orders, _ = clean_orders(source_table(spark, source_dir, "order_feed"))
+    return waiting_times(orders, source_table(spark, source_dir, "accounts"))
 
 
 # --------------------------------------------------------------------------- behaviour
@@ -121,3 +191,25 @@ s AS (SELECT cohort_week, count(*) AS cohort_size FROM f GROUP BY 1)
 SELECT cohort_week, CAST(datediff('day', cohort_week, week) // 7 AS INTEGER) AS weeks_later, cohort_size,
        count(*) AS n_active, count(*) / cohort_size AS retention
 FROM w JOIN f USING (account_id) JOIN s USING (cohort_week) GROUP BY 1, 2, 3"""
+
+DUPLICATE_PAIRS_SQL = """
+WITH people AS (SELECT account_id, lower(trim(full_name)) AS name, lower(trim(regexp_replace(email, '@[^@]*$', ''))) AS email FROM accounts),
+sets AS (SELECT account_id,
+                CASE WHEN len(name) > 2 THEN list_distinct([substr(name, i, 3) for i in range(1, len(name) - 1)]) WHEN name <> '' THEN [name] END AS n,
+                CASE WHEN len(email) > 2 THEN list_distinct([substr(email, i, 3) for i in range(1, len(email) - 1)]) WHEN email <> '' THEN [email] END AS e
+         FROM people),
+pairs AS (SELECT a.account_id AS account_a, b.account_id AS account_b,
+                 len(list_intersect(a.n, b.n)) / len(list_distinct(a.n || b.n)) AS name_similarity,
+                 len(list_intersect(a.e, b.e)) / len(list_distinct(a.e || b.e)) AS email_similarity
+          FROM sets a JOIN sets b ON a.account_id < b.account_id)
+SELECT * FROM pairs WHERE name_similarity >= 0.6 OR email_similarity >= 0.6"""
+
+WAITING_TIMES_SQL = f"""
+WITH o AS ({SILVER_ORDERS_SQL}),
+d AS (SELECT DISTINCT account_id, order_date FROM o WHERE account_id IS NOT NULL),
+w AS (SELECT account_id, order_date, lead(order_date) OVER (PARTITION BY account_id ORDER BY order_date) AS next, max(order_date) OVER () AS newest FROM d),
+s AS (SELECT nullif(lower(trim(a.segment)), '') AS segment, CAST(coalesce(next, newest) - order_date AS INTEGER) AS days, next IS NOT NULL AS ended
+      FROM w LEFT JOIN accounts a USING (account_id)),
+g AS (SELECT segment, days, count(*) AS n, count(*) FILTER (WHERE ended) AS n_ordered FROM s GROUP BY ALL),
+r AS (SELECT *, CAST(sum(n) OVER (PARTITION BY segment ORDER BY days DESC) AS BIGINT) AS n_waiting FROM g)
+SELECT segment, days, n_waiting, n_ordered, product(1 - n_ordered / n_waiting) OVER (PARTITION BY segment ORDER BY days) AS share_waiting FROM r"""

@@ -42,12 +42,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
 def _json_object(text: Column, value_type: str) -> Column:
     """``text`` as a map if it is one JSON object and nothing else.
 
-    The parser ignores what follows a complete value, so the text is read as an
-    array's only element: then anything after the object is an error.
+    The parser ignores what follows a complete value.  The text is therefore
+    read as the first of two elements of an array.  The second is named by the
+    text's hash, which the text itself can't bring along, so it is found in its
+    place only if nothing but the object came before it.
     """
-    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<map<string,{value_type}>>",
+    mark = F.xxhash64(text).cast("string")
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":""}]')), f"array<map<string,{value_type}>>",
                        {"allowSingleQuotes": "false"})
-    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+    whole = (F.size(read) == 2) & F.map_contains_key(F.get(read, F.lit(1)), mark)
+    return F.when(whole, F.get(read, F.lit(0)))
 
 
 def attributes_all_strings(text: Column) -> Column:
@@ -156,6 +160,26 @@ def end_to_end(events: DataFrame) -> DataFrame:
                       "n_flowfiles", "n_events", "dropped")
 
 
+def slowest_chains(events: DataFrame) -> DataFrame:
+    """Per root flowfile: the chain of descendants that was processed for the longest time.
+
+    A flowfile's own time goes from its first event to its last; the waits
+    between flowfiles don't count.  Lineages with a cycle have no chain.
+    """
+    own_time = F.unix_micros(F.max("event_ts")) - F.unix_micros(F.min("event_ts"))
+    flowfiles = events.groupBy(F.col("flowfile_uuid").alias("node")).agg(
+        own_time.alias("weight"), F.bool_or(F.size("parent_uuids") > 0).alias("has_parent"))
+    paths = graph.heaviest_paths(flowfiles, lineage_edges(events))
+    roots = flowfiles.filter(~F.col("has_parent")).select("node")
+    steps = paths.filter("next IS NOT NULL").select(F.col("node").alias("parent"), F.col("next").alias("child"))
+    members = graph.descendants(steps, roots, per_root=True)
+    chains = members.groupBy(F.col("root").alias("node")).agg(F.array_sort(F.collect_list(F.struct("depth", "node"))).alias("members"))
+    found = roots.join(chains, "node").join(paths.select("node", "total"), "node", "left")
+    settled = F.col("total").isNotNull()
+    return found.select(F.col("node").alias("root_uuid"), F.when(settled, F.col("members.node")).alias("chain"),
+                        (F.col("total") / F.lit(1e6)).alias("busy_seconds"), (~settled).alias("has_cycle"))
+
+
 # --------------------------------------------------------------------------- jobs
 
 def flow_event_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -233,6 +257,11 @@ def flow_end_to_end_latency(spark: SparkSession, source_dir: str) -> DataFrame:
     return end_to_end(_events(spark, source_dir))
 
 
+def lineage_slowest_chain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the time of each ingest lineage went: its slowest chain of flowfiles."""
+    return slowest_chains(_events(spark, source_dir))
+
+
 def compact_small_files(spark: SparkSession, source_dir: str, rows_per_file: int = 1_000_000,
                         small_rows: int = 1_000, root: str | None = None) -> DataFrame:
     """Events stored as ~``small_rows``-row files, compacted to a new location."""
@@ -317,3 +346,18 @@ SELECT r.root AS root_uuid,
        (epoch_us(max(p.l)) - epoch_us(min(CASE WHEN r.node = r.root THEN p.f END))) / 1e6 AS latency_seconds,
        count(*) AS n_flowfiles, coalesce(sum(p.n), 0) AS n_events, coalesce(bool_or(p.dropped), false) AS dropped
 FROM reach r LEFT JOIN per_ff p ON p.flowfile_uuid = r.node GROUP BY r.root"""
+
+SLOWEST_CHAIN_SQL = """
+WITH RECURSIVE edges AS (SELECT DISTINCT unnest(parent_uuids) AS parent, flowfile_uuid AS child FROM flow_events),
+own AS (SELECT flowfile_uuid AS node, epoch_us(max(event_ts)) - epoch_us(min(event_ts)) AS busy,
+               bool_or(coalesce(len(parent_uuids), 0) > 0) AS has_parent FROM flow_events GROUP BY 1),
+paths(root, node, chain, busy, cyclic) AS (
+  SELECT node, node, [node], busy, false FROM own WHERE NOT has_parent
+  UNION ALL
+  SELECT p.root, e.child, list_append(p.chain, e.child), p.busy + o.busy, list_contains(p.chain, e.child)
+  FROM paths p JOIN edges e ON e.parent = p.node JOIN own o ON o.node = e.child WHERE NOT p.cyclic),
+ranked AS (SELECT *, bool_or(cyclic) OVER (PARTITION BY root) AS has_cycle,
+                  row_number() OVER (PARTITION BY root ORDER BY busy DESC, len(chain), chain) AS place FROM paths)
+SELECT root AS root_uuid, CASE WHEN NOT has_cycle THEN chain END AS chain,
+       CASE WHEN NOT has_cycle THEN busy / 1e6 END AS busy_seconds, has_cycle
+FROM ranked WHERE place = 1"""

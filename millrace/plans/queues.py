@@ -8,7 +8,7 @@ find silences between heartbeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.timeparts import utc_date, utc_hour, utc_minute
@@ -117,6 +117,37 @@ def depth_percentiles(status: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_p")[1].alias("p95")))
 
 
+def level_shifts(status: DataFrame, samples: int = 30, spreads: int = 5) -> DataFrame:
+    """Moments when a queue's depth moved to another level: (connection_id, shift_at, level_before, level_after).
+
+    Each minute's last sample is compared as the first of ``samples`` with as many
+    before it.  The means must differ by ``spreads`` times the spread within
+    both groups, and by more than at any sample near by.  Sums of whole numbers
+    decide, so rounding doesn't.
+    """
+    kept = last_sample_per_minute(status, keep_minutes=None)
+    exact = F.col("queued_count").cast("decimal(19,0)")
+    own = Window.partitionBy("connection_id").orderBy("sampled_at")
+    before, after = own.rowsBetween(-samples, -1), own.rowsBetween(0, samples - 1)
+    sums = kept.select("connection_id", "sampled_at", *(
+        column.over(frame).alias(f"{name}_{side}") for side, frame in (("before", before), ("after", after))
+        for name, column in (("n", F.count(F.lit(1))), ("sum", F.sum("queued_count")), ("squares", F.sum(exact * exact)))))
+    full = (F.col("n_before") == samples) & (F.col("n_after") == samples)
+    jumps = sums.withColumn("jump", F.when(full, F.abs(F.col("sum_before") - F.col("sum_after"))))
+
+    def square(column: str) -> Column:
+        value = F.col(column).cast("decimal(19,0)")
+        return value * value
+
+    within = samples * (F.col("squares_before") + F.col("squares_after")) - square("sum_before") - square("sum_after")
+    highest = [F.coalesce(F.max("jump").over(own.rowsBetween(*rows)), F.lit(-1)) for rows in ((1 - samples, -1), (1, samples - 1))]
+    return (jumps.withColumn("earlier", highest[0]).withColumn("later", highest[1])
+            .filter((F.col("jump") > 0) & (2 * square("jump") >= spreads ** 2 * within)
+                    & (F.col("jump") > F.col("earlier")) & (F.col("jump") >= F.col("later")))
+            .select("connection_id", F.col("sampled_at").alias("shift_at"), (F.col("sum_before") / samples).alias("level_before"),
+                    (F.col("sum_after") / samples).alias("level_after")))
+
+
 def node_gaps(beats: DataFrame) -> DataFrame:
     """Silences longer than 40 seconds between a node's distinct beats."""
     distinct_beats = beats.select("node_id", "beat_at").distinct()
@@ -216,6 +247,11 @@ def approx_queue_depth_percentiles(spark: SparkSession, source_dir: str) -> Data
     return depth_percentiles(_status(spark, source_dir))
 
 
+def queue_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When the depth of a queue suddenly moved to another level."""
+    return level_shifts(_status(spark, source_dir))
+
+
 def heartbeat_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silences over 40 seconds between a node's heartbeats."""
     return node_gaps(source_table(spark, source_dir, "node_heartbeats"))
@@ -318,3 +354,18 @@ bk AS (
 SELECT connection_id, sampled_at, queued_count, queued_bytes,
        CAST(list_sum([(((a >> i) & 1) << (2 * i + 1)) + (((b >> i) & 1) << (2 * i)) FOR i IN range(16)]) AS BIGINT) AS z_value
 FROM bk"""
+
+LEVEL_SHIFTS_SQL = """
+WITH kept AS (SELECT connection_id, sampled_at, queued_count::HUGEINT AS q FROM (
+  SELECT *, row_number() OVER (PARTITION BY connection_id, time_bucket(INTERVAL 1 MINUTE, sampled_at)
+                               ORDER BY sampled_at DESC, queued_count DESC) AS place FROM queue_status) WHERE place = 1),
+sums AS (SELECT *, count(*) OVER b AS nb, count(*) OVER a AS na, sum(q) OVER b AS sb, sum(q) OVER a AS sa,
+                sum(q * q) OVER b AS qb, sum(q * q) OVER a AS qa FROM kept
+         WINDOW b AS (PARTITION BY connection_id ORDER BY sampled_at ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING),
+                a AS (PARTITION BY connection_id ORDER BY sampled_at ROWS BETWEEN CURRENT ROW AND 29 FOLLOWING)),
+jumps AS (SELECT *, CASE WHEN nb = 30 AND na = 30 THEN abs(sb - sa) END AS jump FROM sums),
+near AS (SELECT *, coalesce(max(jump) OVER (PARTITION BY connection_id ORDER BY sampled_at ROWS BETWEEN 29 PRECEDING AND 1 PRECEDING), -1) AS earlier,
+                coalesce(max(jump) OVER (PARTITION BY connection_id ORDER BY sampled_at ROWS BETWEEN 1 FOLLOWING AND 29 FOLLOWING), -1) AS later
+         FROM jumps)
+SELECT connection_id, sampled_at AS shift_at, sb / 30 AS level_before, sa / 30 AS level_after FROM near
+WHERE jump > 0 AND 2 * jump * jump >= 25 * (30 * (qb + qa) - sb * sb - sa * sa) AND jump > earlier AND jump >= later"""

@@ -24,6 +24,8 @@ REQUEST_LINE = (
     r'"(.*?)" ([0-9]+) ([0-9]+) "(.*?)" "(.*)"\z')
 REQUEST_FIELDS = ["client", "user", "time", "request", "status", "bytes", "referrer", "agent"]
 SESSION_GAP_SECONDS = 30 * 60
+# Sketches of 2^14 registers: a standard error of 0.8%.
+SKETCH_BITS = 14
 
 PARSED_COLUMNS = ["file_name", "line_no", "client", "user_name", "ts", "method", "path", "protocol",
                   "status", "bytes", "referrer", "agent", "parsed"]
@@ -108,6 +110,24 @@ def distinct_clients(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("client", rsd).alias("approx_clients"))
 
 
+def daily_client_sketches(requests: DataFrame) -> DataFrame:
+    """Exact requests and a mergeable sketch of the clients per UTC day."""
+    return requests.groupBy(utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.hll_sketch_agg("client", F.lit(SKETCH_BITS)).alias("clients"))
+
+
+def reach_by_range(days: DataFrame) -> DataFrame:
+    """Requests and distinct clients of every range of days, from one sketch per day.
+
+    The days from each first day on are merged one after the other, so each
+    range takes a single merge.
+    """
+    later = days.select(F.col("day").alias("first_day")).join(days, F.col("day") >= F.col("first_day"))
+    so_far = Window.partitionBy("first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return later.select("first_day", F.col("day").alias("last_day"), F.sum("n_requests").over(so_far).alias("n_requests"),
+                        F.hll_sketch_estimate(F.hll_union_agg("clients").over(so_far)).alias("approx_clients"))
+
+
 def size_quantiles(requests: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of response bytes per status class."""
     pct = F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy)
@@ -180,6 +200,12 @@ def approx_distinct_clients_daily(spark: SparkSession, source_dir: str) -> DataF
     return distinct_clients(parsed_requests(spark, source_dir))
 
 
+def client_reach_by_period(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Distinct clients over any range of days, answered from the summaries stored per day."""
+    root = root or fresh_location(spark, "client_reach")
+    return reach_by_range(store_and_read(daily_client_sketches(parsed_requests(spark, source_dir)), f"{root}/days"))
+
+
 def approx_request_bytes_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate response size quantiles per status class."""
     return size_quantiles(parsed_requests(spark, source_dir))

@@ -11,6 +11,7 @@ import oracle
 from millrace.plans import corrections, customers, operations, provenance, sales
 from millrace.session import fresh_location
 from millrace.sources.tables import source_table
+from millrace.sources.versions import TableGroup
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -20,7 +21,8 @@ def folder(request, data_dir):
 
 @pytest.mark.parametrize("job,sql", [
     (operations.ingest_to_silver_latency, operations.LATENCY_SQL), (operations.processor_handover_waits, operations.HANDOVER_SQL),
-    (provenance.provenance_text_search, provenance.TEXT_SEARCH_SQL), (customers.erase_deleted_accounts, customers.ERASED_ACCOUNTS_SQL),
+    (provenance.provenance_text_search, provenance.TEXT_SEARCH_SQL), (customers.account_duplicate_pairs, customers.DUPLICATE_PAIRS_SQL),
+    (customers.erase_deleted_accounts, customers.ERASED_ACCOUNTS_SQL),
 ], ids=lambda p: getattr(p, "__name__", ""))
 def test_matches_sql(spark, folder, job, sql):
     got = job(spark, folder)
@@ -35,12 +37,13 @@ def test_cohorts(spark, folder):
 def test_erasure_leaves_everything_else(spark, folder):
     root = fresh_location(spark, "erasure_test")
     first = customers.erase_deleted_accounts(spark, folder, root=root).collect()
-    again = customers.erase_deleted_accounts(spark, root).collect()
+    tables = TableGroup(spark, f"{root}/tables").current("accounts", "account_changelog")
+    again = customers.erase_deleted_accounts(spark, folder, root=root).collect()
     assert {r.account_id for r in again} == {r.account_id for r in first}
     assert all(r.n_account_rows == r.n_change_rows == 0 for r in again)
     gone = [r.account_id for r in first]
-    for name in ("accounts", "account_changelog"):
-        old, new = source_table(spark, folder, name), source_table(spark, root, name)
+    for name, new in zip(("accounts", "account_changelog"), tables):
+        old = source_table(spark, folder, name)
         masked = old.withColumns({c: F.when(~F.coalesce(F.col("account_id").isin(gone), F.lit(False)), F.col(c)) for c in customers.PERSONAL_COLUMNS})
         assert masked.exceptAll(new).count() == new.exceptAll(masked).count() == 0
 
@@ -48,11 +51,25 @@ def test_erasure_leaves_everything_else(spark, folder):
 def test_recovered_orders_leave_quarantine(spark, folder):
     root = fresh_location(spark, "recovery_test")
     recovered = corrections.quarantine_recovery(spark, folder, root=root)
-    orders, rest = (spark.read.parquet(f"{root}/{t}") for t in ("orders", "quarantine"))
+    silver = TableGroup(spark, f"{root}/silver")
+    orders, rest = silver.current("orders", "quarantine")
     every = source_table(spark, folder, "order_feed").select("order_id").distinct().count()
     assert orders.count() + rest.count() == every and orders.join(rest, "order_id").count() == 0
     assert recovered.count() > 0 and recovered.exceptAll(orders).count() == 0
-    assert corrections.recover_orders(rest)[0].count() == 0
+    assert corrections.quarantine_recovery(spark, folder, root=root).count() == 0
+    again, rest_again = silver.current("orders", "quarantine")
+    assert again.exceptAll(orders).count() == orders.exceptAll(again).count() == rest.exceptAll(rest_again).count() == 0
+
+
+def test_a_broken_off_replacement_changes_nothing(spark, tmp_path):
+    group = TableGroup(spark, str(tmp_path / "group"))
+    assert group.current("a") is None
+    group.replace(a=spark.range(3), b=spark.range(1))
+    with pytest.raises(Exception):
+        group.replace(a=spark.range(5), b=spark.range(1).select(F.raise_error(F.lit("stopped on purpose")).alias("id")))
+    assert [t.count() for t in group.current("a", "b")] == [3, 1]
+    group.replace(a=group.current("a")[0].filter("id > 0"), b=spark.range(2))
+    assert [t.count() for t in group.current("a", "b")] == [2, 2]
 
 
 def test_restatements(spark, data_dir):

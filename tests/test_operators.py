@@ -215,6 +215,10 @@ def test_attribute_validation(spark):
     got = [r[0] for r in df.select(provenance.attribute_map(F.col("j"))).collect()]
     assert got[0] == {"a": "z"} and got[1] is None and got[2] is None
     assert len(got[3]["a"]) == 65536
+    own = '{"a":"x"}'
+    junk = [f"{own}]", f"{own}] junk", f"{own},{own}", f"{own} x", f"[{own}]", f'{own},{{"":""}}]', "", "{}", f" {own} "]
+    table = spark.createDataFrame([(j,) for j in junk], "j string")
+    assert [r[0] for r in table.select(provenance.attribute_map(F.col("j"))).collect()] == [None] * 7 + [{}, {"a": "x"}]
 
 
 def test_key_ranges_cover_everything(spark):
