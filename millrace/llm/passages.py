@@ -9,9 +9,9 @@ documents share hold a whole chunk of both; shorter passages may not.
 
 Chunks that several documents hold are found by their digests.  Each row of
 such chunks lies in a shared passage, which goes on for less than ``REACH``
-words at either end.  Only there are single words compared, with those of every
-other document that holds the outer chunk.  The first document that holds a
-passage keeps it.
+words at either end.  Only there are single words compared, with those of an
+earlier document that holds the outer chunk and goes on alike.  The first document
+that holds a passage keeps it.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ MOST_WORDS = 14
 WINDOW = 8
 # A shared passage ends within so many words of its outer chunks.
 REACH = 2 * MOST_WORDS
+# Numbers of words beyond a chunk after which documents that go on alike are looked for.
+TRIED = (1, 3, 6, 12, 20)
 SLICE_BYTES = 1 << 22
 
 
@@ -150,36 +152,63 @@ def _all_steps(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, schema)
 
 
-def _holder() -> Column:
+def _holder(*more: str) -> Column:
     """Documents in their order, with a place in them."""
-    return F.struct(F.col("key").isNotNull().alias("keyed"), "key", "version", "start")
+    return F.struct(F.col("key").isNotNull().alias("keyed"), "key", "version", "start", *more)
 
 
 def _in_another(first: str) -> Column:
     return ~(F.col("key").eqNullSafe(F.col(f"{first}.key")) & (F.col("version") == F.col(f"{first}.version")))
 
 
-def _longer(borders: DataFrame) -> DataFrame:
-    """Chunks with the words beyond a border up to which an earlier document goes on alike: (key, version, start, end, first)."""
-    tried = borders.select("border", "key", "version", "digest", "right", "start", "end",
-                           F.posexplode(F.arrays_zip("hashes", "places")).alias("n", "step")).select(
-        "border", "digest", "right", "n", F.col("step.hashes").alias("hash"), "key", "version",
-        F.when(F.col("right"), F.col("start")).otherwise(F.col("step.places")).alias("start"),
-        F.when(F.col("right"), F.col("step.places")).otherwise(F.col("end")).alias("end"))
-    same = ["digest", "right", "n", "hash"]
-    first = tried.groupBy(*same).agg(F.min(_holder()).alias("first"))
-    return (tried.join(first, same).filter(_in_another("first")).groupBy("border")
-            .agg(F.max(F.struct("n", "key", "version", "start", "end", "first")).alias("found"))
-            .select("found.key", "found.version", "found.start", "found.end", "found.first"))
-
-
-def _outer_borders(later: DataFrame) -> DataFrame:
-    """(digest, right) of the chunks at either end of a row of touching ones."""
+def _merged(spans: DataFrame, *more: str) -> DataFrame:
+    """Spans of a document that overlap or touch as one, with its first and last member and the one held first."""
     own = Window.partitionBy("key", "version").orderBy("start", "end")
     reached = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    sides = F.array(F.when(reached.isNull() | (F.col("start") > reached), False),
-                    F.when(F.coalesce(F.lead("start").over(own) > F.col("end"), F.lit(True)), True))
-    return later.select("digest", sides.alias("sides")).select("digest", F.explode(F.array_compact("sides")).alias("right")).distinct()
+    opened = spans.withColumn("opens", F.when(F.col("start") <= reached, 0).otherwise(1))
+    return (opened.withColumn("passage", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("key", "version", "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min(F.struct("start", "first", "end", *more)).alias("opening"),
+                 F.max(F.struct("end", "start", "first", *more)).alias("closing"),
+                 F.min(F.struct("first", "start", "end", *more)).alias("earliest")).drop("passage"))
+
+
+def _borders(ranges: DataFrame) -> DataFrame:
+    """Chunks from which to go on comparing words, in each range's own document and in the first that has the chunk.
+
+    These are the outer chunk on either side and the one that the earliest
+    document holds, which may have the whole passage but be cut otherwise.
+    """
+    named = ["key", "version", "digest", "right", "start", "end"]
+    members = {False: ("opening", "earliest"), True: ("closing", "earliest")}
+    chosen = F.array(*(F.struct(F.lit(right).alias("right"), *(F.col(f"{name}.{field}").alias(field) for field in ("start", "end", "digest", "first")))
+                       for right, names in members.items() for name in names))
+    both = ranges.select("key", "version", F.inline(F.array_distinct(chosen)))
+    return both.select(named).unionByName(both.select("digest", "right", "first.*").select(named).distinct())
+
+
+def _longer(borders: DataFrame) -> DataFrame:
+    """Chunks with the words beyond a border up to which an earlier document goes on alike: (key, version, start, end, first).
+
+    Each border is compared with the one in an earlier document that goes on
+    alike for the most of ``TRIED`` words, the first such document if several do.
+    """
+    levels = F.filter(F.array(*map(F.lit, TRIED)), lambda n: n <= F.size("hashes"))
+    tried = borders.select("border", "key", "version", "start", "digest", "right", F.explode(levels).alias("n"), "hashes").withColumn(
+        "hash", F.get("hashes", F.col("n") - 1)).drop("hashes")
+    same = ["digest", "right", "n", "hash"]
+    first = tried.groupBy(*same).agg(F.min(_holder("border")).alias("first"))
+    partners = (tried.join(first, same).filter(_in_another("first")).groupBy("border")
+                .agg(F.max(F.struct("n", "first.border")).alias("found")).select("border", F.col("found.border").alias("partner")))
+    other = borders.select(F.col("border").alias("partner"), F.col("hashes").alias("other_hashes"), F.col("places").alias("other_places"), _holder().alias("first"))
+    met = borders.join(partners, "border").join(other, "partner")
+    # Each hash covers all words up to its own, so equal ones come first.
+    alike = met.withColumn("n", F.size(F.filter(F.zip_with("hashes", "other_hashes", lambda x, y: x == y), lambda same: same)))
+    place, other_place = (F.get(name, F.col("n") - 1) for name in ("places", "other_places"))
+    begin = F.when(F.col("right"), F.col("first.start")).otherwise(other_place)
+    return alike.select("key", "version", F.when(F.col("right"), F.col("start")).otherwise(place).alias("start"),
+                        F.when(F.col("right"), place).otherwise(F.col("end")).alias("end"),
+                        F.col("first").withField("start", begin).alias("first"))
 
 
 def repeated_passages(rows: DataFrame, key: str, text: str, min_words: int = MIN_WORDS) -> DataFrame:
@@ -196,25 +225,19 @@ def repeated_passages(rows: DataFrame, key: str, text: str, min_words: int = MIN
     found = _all_chunks(texts, min_words)  # computed twice, which costs less than storing every chunk
     again = stored(found.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("digest"), "repeated_digests")
     held = stored(found.join(again, "digest"), "repeated_chunks")
-    first = held.groupBy("digest").agg(F.min(_holder()).alias("first"))
-    later = stored(held.join(first, "digest").filter(_in_another("first")), "later_chunks")
-    borders = (held.join(_outer_borders(later), "digest").groupBy(F.col("key").alias("of"), F.col("version").alias("of_version"))
+    # Stored, so that the join's tasks can be split where one chunk is very common.
+    first = stored(held.groupBy("digest").agg(F.min(_holder("end")).alias("first")), "first_holders")
+    later = held.join(first, "digest").filter(_in_another("first"))
+    ranges = stored(_merged(later, "digest"), "passage_ranges")
+    borders = (_borders(ranges).groupBy(F.col("key").alias("of"), F.col("version").alias("of_version"))
                .agg(F.collect_set(F.struct("digest", "right", "start", "end")).alias("borders")))
     near = texts.join(borders, (F.col("version") == F.col("of_version")) & F.col("key").eqNullSafe(F.col("of")))
     beyond = stored(_all_steps(near.select("key", "version", "text", "borders"))
                     .withColumn("border", F.monotonically_increasing_id()), "passage_borders")
-    spans = later.select("key", "version", "start", "end", "first").unionByName(_longer(beyond))
-    # Spans that overlap or touch form one passage.
-    own = Window.partitionBy("key", "version").orderBy("start", "end")
-    upto = F.max("end").over(own.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.when(F.col("start") <= upto, 0).otherwise(1))
-    passages = opened.withColumn("passage", F.sum("opens").over(own.rowsBetween(Window.unboundedPreceding, 0)))
-    return (passages.groupBy("key", "version", "passage")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.min(F.struct("start", "first")).alias("earliest"))
-            .select(F.col("key").alias(key), "version", "start", "end",
-                    F.col("earliest.first.key").alias(f"first_{key}"),
-                    F.col("earliest.first.start").alias("first_start")))
+    known = ranges.select("key", "version", "start", "end", F.col("opening.first").dropFields("end").alias("first"))
+    return (_merged(known.unionByName(_longer(beyond)))
+            .select(F.col("key").alias(key), "version", "start", "end", F.col("opening.first.key").alias(f"first_{key}"),
+                    F.col("opening.first.start").alias("first_start")))
 
 
 def without_spans(text: str, spans: str) -> Column:

@@ -27,15 +27,22 @@ def raw(documents):
     return rows, passage
 
 
+def kept(docs):
+    """Store documents whose column names may differ only in case."""
+    return stored(docs.toDF(*(f"c{i}" for i in range(len(docs.columns)))), "stage_test").toDF(*docs.columns)
+
+
 def test_stages(spark, documents, raw):
     rows, passage = raw
-    docs = documents(rows).withColumn("extra", F.lit("kept")).withColumn("version", F.lit(1)).repartition(4)
+    more = ["extra", "version", "TEXT", "Doc_ID", "key", "spans", "found", "row", "Lang"]
+    docs = documents(rows).select("*", *(F.lit(name).alias(name) for name in more)).repartition(4)
     columns = docs.columns
     seen = {}
     for name, stage in corpus_pipeline.STAGES:
-        docs = stored(stage(spark, docs, ""), "stage_test")
+        docs = kept(stage(spark, docs, ""))
         if name != corpus_pipeline.STAGES[-1][0]:
             assert docs.columns == columns
+            assert docs.toDF(*map(str, range(len(columns)))).select(*map(str, range(5, len(columns)))).distinct().collect() == [tuple(more)]
         seen[name] = docs.collect()
     ids = {name: {r.doc_id for r in found} for name, found in seen.items()}
     first, second, third, mixed, packed = ids.values()
