@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,11 @@ from millrace.llm.tables import arrow_schema, pick, read_table, record_batch, st
 
 PRIMES = (2**31 - 1, 2**31 - 19)
 BASES = (911_382_323, 972_663_749)
+# Behind a difference, texts are compared so many characters further on, shifted by up to ``SHIFT``; ``AGREED`` must be equal.
+DISTANCES = (32, 96)
+SHIFT = 16
+AGREED = 16
+SHIFTS = sorted(range(-SHIFT, SHIFT + 1), key=abs)
 
 
 @functools.cache
@@ -83,13 +88,8 @@ def same_span(a: Text, i: int, b: Text, j: int, size: int) -> bool:
     return True
 
 
-def common_extension(a: Text, b: Text, from_end: bool = False) -> int:
-    """How many characters two texts share at their starts, or at their ends."""
-    most = min(a.size, b.size)
-
-    def agree(size: int) -> bool:
-        return same_span(a, a.size - size, b, b.size - size, size) if from_end else same_span(a, 0, b, 0, size)
-
+def _farthest(most: int, agree: Callable[[int], bool]) -> int:
+    """The largest size up to ``most`` that agrees, given that all smaller ones do too."""
     known, ahead = 0, 1
     while ahead <= most and agree(ahead):
         known, ahead = ahead, 2 * ahead
@@ -100,13 +100,46 @@ def common_extension(a: Text, b: Text, from_end: bool = False) -> int:
     return known
 
 
+def common_extension(a: Text, b: Text, from_end: bool = False, i: int = 0, j: int = 0) -> int:
+    """How many characters two texts share from i and j on, or at their ends behind i and j."""
+    most = min(a.size - i, b.size - j)
+    if from_end:
+        return _farthest(most, lambda size: same_span(a, a.size - size, b, b.size - size, size))
+    return _farthest(most, lambda size: same_span(a, i, b, j, size))
+
+
+def next_agreement(a: Text, i: int, b: Text, j: int) -> tuple[int, int] | None:
+    """Places behind i and j from which two texts agree again."""
+    for distance in DISTANCES:
+        for shift in SHIFTS:
+            x, y = i + distance, j + distance + shift
+            if x + AGREED <= a.size and y + AGREED <= b.size and same_span(a, x, b, y, AGREED):
+                return x, y
+    return None
+
+
+def shared_characters(a: Text, b: Text) -> int:
+    """Characters that two texts have in common, in order, over edits that are not too long.
+
+    After each difference a place further on is looked for where the texts agree
+    again.  The common part is followed back to the difference and on to the next
+    one.  Behind the last difference so bridged, their common end counts.
+    """
+    i = j = shared = 0
+    while True:
+        ahead = common_extension(a, b, i=i, j=j)
+        i, j, shared = i + ahead, j + ahead, shared + ahead
+        found = next_agreement(a, i, b, j)
+        if not found:
+            return shared + common_extension(a, b, True, i, j)
+        x, y = found
+        shared += _farthest(min(x - i, y - j), lambda size: same_span(a, x - size, b, y - size, size))
+        i, j = x, y
+
+
 def likeness(a: Text, b: Text) -> float:
-    """The share of the longer text that both have in common at start and end."""
-    if not max(a.size, b.size):
-        return 1.0
-    start = common_extension(a, b)
-    shared = start if start == min(a.size, b.size) else min(start + common_extension(a, b, True), a.size, b.size)
-    return shared / max(a.size, b.size)
+    """The share of the longer text that both have in common."""
+    return shared_characters(a, b) / max(a.size, b.size) if max(a.size, b.size) else 1.0
 
 
 def fingerprint(text: Text) -> str:

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from millrace.llm.prefix_hash import Hashed, Joined, common_extension, compare_neighbours, fingerprint, same_span
+from millrace.llm.prefix_hash import Hashed, Joined, common_extension, compare_neighbours, fingerprint, likeness, same_span
 
 
 def shared(a: str, b: str) -> int:
@@ -29,6 +29,34 @@ def test_spans_and_extensions():
         assert (fingerprint(x) == fingerprint(y)) == (a == b)
 
 
+def common_subsequence(a: str, b: str) -> int:
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], before + 1 if x == y else max(row[j], row[j - 1])
+    return row[-1]
+
+
+def test_likeness_counts_all_common_parts():
+    pick = random.Random(4)
+    text = "".join(pick.choice("abcdefghij klmé") for _ in range(600))
+    assert likeness(Hashed(text), Hashed("#" + text[1:-1] + "#")) == 598 / 600
+    counted = possible = 0
+    for _ in range(40):
+        edited = text
+        for _ in range(3):
+            at = pick.randint(0, len(edited))
+            edited = edited[:at] + "x" * pick.randint(0, 9) + edited[at + pick.randint(0, 9):]
+        found = likeness(Hashed(text), Hashed(edited)) * max(len(text), len(edited))
+        most = common_subsequence(text, edited)
+        assert 0.75 * most < found <= most + 1e-6  # edits close to each other may hide what lies between them
+        counted, possible = counted + found, possible + most
+    assert counted > 0.95 * possible
+    unlike = "".join(pick.choice("nopqrstuvw") for _ in range(600))
+    assert likeness(Hashed(text), Hashed(unlike)) == 0 and likeness(Hashed(""), Hashed("")) == 1
+
+
 @pytest.mark.parametrize("parts", [1, 7])
 def test_neighbours(spark, documents, parts):
     pick = random.Random(2)
