@@ -463,19 +463,24 @@ def store_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, source_dir: str, split_batch: int = 100,
                              root: str | None = None) -> DataFrame:
-    """Refresh gold built from batches before ``split_batch`` with all batches."""
+    """Refresh gold built from batches before ``split_batch`` with all batches.
+
+    The silver and gold of the earlier batches are stored first.  After that only
+    orders with later rows are cleaned again; they replace their old lines in
+    the stored silver.
+    """
     root = root or fresh_location(spark, "gold_refresh")
     early = F.col("_batch_id") < split_batch
-    old_sales = store_and_read(silver_sales_frame(spark, source_dir, early).select(*SALES_COLUMNS),
-                               f"{root}/silver_old")
-    new_sales = store_and_read(silver_sales_frame(spark, source_dir).select(*SALES_COLUMNS),
-                               f"{root}/silver_new")
+    old_sales = store_and_read(silver_sales_frame(spark, source_dir, early).select(*SALES_COLUMNS), f"{root}/silver_old")
     old_gold = store_and_read(gold_revenue(old_sales), f"{root}/gold_old")
-    later = [source_table(spark, source_dir, name).filter(~early).select("order_id")
-             for name in ("order_feed", "order_line_feed")]
+    feeds = [source_table(spark, source_dir, name) for name in ("order_feed", "order_line_feed")]
+    later = [feed.filter(~early).select("order_id") for feed in feeds]
     landed = store_and_read(later[0].unionByName(later[1]).distinct(), f"{root}/landed_orders")
-    refreshed = changed_group_refresh(old_gold, old_sales, new_sales, landed)
-    return store_and_read(refreshed, f"{root}/gold_new")
+    orders, lines = (feed.join(landed, "order_id", "left_semi") for feed in feeds)
+    again = enrich_sales(clean_lines(lines)[0], clean_orders(orders)[0], *(source_table(spark, source_dir, t) for t in ("accounts", "products")))
+    again = store_and_read(again.select(*SALES_COLUMNS), f"{root}/silver_again")
+    new_sales = old_sales.join(landed, "order_id", "left_anti").unionByName(again)
+    return store_and_read(changed_group_refresh(old_gold, old_sales, new_sales, landed), f"{root}/gold_new")
 
 
 # --------------------------------------------------------------------------- reference SQL

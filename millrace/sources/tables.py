@@ -51,10 +51,14 @@ def refuse_own_input(df: DataFrame, dest: str) -> None:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: Sequence[str] = (), max_records_per_file: int | None = None) -> None:
-    """Store ``df`` as Parquet, refusing to overwrite its own input."""
+    """Store ``df`` as Parquet, refusing to overwrite its own input.
+
+    Rows are rebalanced on the partition columns first, so each partition gets
+    few large files, however many tasks hold rows of it.
+    """
     if mode == "overwrite":
         refuse_own_input(df, path)
-    writer = df.write.mode(mode)
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:

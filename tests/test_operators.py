@@ -284,6 +284,14 @@ def test_file_layout_rewrites(spark, tmp_path):
     assert sorted(compacted.collect()) == sorted(df.collect())
 
 
+def test_partitions_get_few_files(spark, tmp_path):
+    rows = spark.range(0, 2000, 1, 40).select("id", (F.col("id") % 5).alias("day"))
+    tables.write_table(rows, str(tmp_path / "days"), partition_by=["day"])
+    files = [len([*folder.glob("*.parquet")]) for folder in (tmp_path / "days").glob("day=*")]
+    assert len(files) == 5 and max(files) <= 2
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 2000
+
+
 def test_file_statistics_sum_to_table(spark, tmp_path):
     schema = ("connection_id string, sampled_at timestamp, queued_count long, queued_bytes long")
     rows = [("c", at(i), i, None if i % 3 == 0 else i) for i in range(30)]
