@@ -215,32 +215,32 @@ def account_changelog_merge(spark: SparkSession, source_dir: str, root: str | No
     return store_and_read(apply_changes(accounts, changelog).select(*ACCOUNT_COLUMNS), f"{root}/accounts")
 
 
-def history_frame(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def account_history_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Versioned account history, stored (unique on account and version).
+
+    The jobs below take it as ``history``, and build it only if it isn't given.
+    """
     accounts, changelog = _inputs(spark, source_dir)
+    root = root or fresh_location(spark, "account_history")
     return store_and_read(build_history(accounts, changelog).select(*HISTORY_COLUMNS), f"{root}/history")
 
 
-def account_history_build(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Versioned account history, stored (unique on account and version)."""
-    return history_frame(spark, source_dir, root or fresh_location(spark, "account_history"))
-
-
-def scd2_account_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+def scd2_account_dimension(spark: SparkSession, source_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Slowly changing account dimension with validity intervals."""
-    history = history_frame(spark, source_dir, fresh_location(spark, "account_history"))
+    history = account_history_build(spark, source_dir) if history is None else history
     return scd2_intervals(history)
 
 
-def point_in_time_order_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def point_in_time_order_accounts(spark: SparkSession, source_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Orders with the account attributes valid at their order time."""
-    history = history_frame(spark, source_dir, fresh_location(spark, "account_history"))
+    history = account_history_build(spark, source_dir) if history is None else history
     orders, _ = clean_orders(source_table(spark, source_dir, "order_feed"))
     return as_of_attach(orders.filter(F.col("account_id").isNotNull()), scd2_intervals(history))
 
 
-def segment_migration_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def segment_migration_monthly(spark: SparkSession, source_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Accounts moving between segments per month, from the account dimension."""
-    history = history_frame(spark, source_dir, fresh_location(spark, "account_history"))
+    history = account_history_build(spark, source_dir) if history is None else history
     return segment_moves(scd2_intervals(history))
 
 
@@ -252,22 +252,22 @@ def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_as_of(spark: SparkSession, source_dir: str, version: int | None = None,
-               ts: str | None = "2026-03-15 00:00:00") -> DataFrame:
+               ts: str | None = "2026-03-15 00:00:00", history: DataFrame | None = None) -> DataFrame:
     """Accounts as of a history version or a UTC time (inclusive)."""
-    history = history_frame(spark, source_dir, fresh_location(spark, "account_history"))
+    history = account_history_build(spark, source_dir) if history is None else history
     ts_col = parse_utc(F.lit(ts), "yyyy-MM-dd HH:mm:ss") if ts is not None else None
     return changes.read_as_of(history, ["account_id"], ATTRS, version=version, ts=ts_col)
 
 
-def history_rollback(spark: SparkSession, source_dir: str, version: int = 1000) -> DataFrame:
+def history_rollback(spark: SparkSession, source_dir: str, version: int = 1000, history: DataFrame | None = None) -> DataFrame:
     """Changes that return the accounts to ``version``; the history stays as is."""
-    history = history_frame(spark, source_dir, fresh_location(spark, "account_history"))
+    history = account_history_build(spark, source_dir) if history is None else history
     return changes.rollback_changes(history, ["account_id"], ATTRS, version)
 
 
-def change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+def change_audit(spark: SparkSession, source_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Inserts, updates and deletes of the history per UTC day of change."""
-    history = history_frame(spark, source_dir, fresh_location(spark, "account_history"))
+    history = account_history_build(spark, source_dir) if history is None else history
     return changes.change_counts(history, utc_date("_changed_at").alias("change_date"))
 
 

@@ -157,6 +157,22 @@ def expire_log_archives(spark: SparkSession, source_dir: str, max_files: int = 3
 
 # --------------------------------------------------------------------------- reference SQL
 
+CLUSTER_HEALTH_SQL = f"""
+WITH {applogs.RECORDS_CTE}, {weblogs.PARSED_REQUESTS_CTE},
+parts AS (
+  SELECT node_id, beat_at AS ts, count(DISTINCT beat_at) AS beats, 0 AS queues, 0 AS errors, 0 AS requests, 0 AS failed FROM node_heartbeats GROUP BY ALL
+  UNION ALL
+  SELECT split_part(file_name, '/', 1), ts, 0, 0, count(*) FILTER (WHERE level = 'ERROR'), 0, 0 FROM records GROUP BY ALL
+  UNION ALL
+  SELECT split_part(file_name, '/', 1), ts, 0, 0, 0, count(*), count(*) FILTER (WHERE status >= 500) FROM parsed WHERE parsed GROUP BY ALL
+  UNION ALL
+  SELECT node_id, time_bucket(INTERVAL 1 HOUR, sampled_at), 0,
+         count(DISTINCT connection_id) FILTER (WHERE queued_count >= threshold_count OR queued_bytes >= threshold_bytes), 0, 0, 0
+  FROM queue_status GROUP BY ALL)
+SELECT node_id, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, CAST(sum(beats) AS BIGINT) AS n_beats, CAST(sum(queues) AS BIGINT) AS n_full_queues,
+       CAST(sum(errors) AS BIGINT) AS n_error_records, CAST(sum(requests) AS BIGINT) AS n_requests, CAST(sum(failed) AS BIGINT) AS n_server_errors
+FROM parts WHERE ts IS NOT NULL GROUP BY ALL"""
+
 LATENCY_SQL = """
 WITH r AS (SELECT flowfile_uuid, min(event_ts) AS got FROM flow_events WHERE event_type = 'RECEIVE' GROUP BY 1),
 p AS (SELECT DISTINCT b.flowfile_uuid, r.got, b._source, b._batch_id FROM file_batches b JOIN r USING (flowfile_uuid)),

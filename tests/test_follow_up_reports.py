@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 import oracle
-from millrace.plans import corrections, customers, operations, provenance, sales
+from millrace.functions.timeparts import utc_date
+from millrace.plans import corrections, customers, operations, provenance, sales, weblogs
 from millrace.session import fresh_location
 from millrace.sources.tables import source_table
 from millrace.sources.versions import TableGroup
@@ -20,7 +22,7 @@ def folder(request, data_dir):
 
 
 @pytest.mark.parametrize("job,sql", [
-    (operations.ingest_to_silver_latency, operations.LATENCY_SQL), (operations.processor_handover_waits, operations.HANDOVER_SQL),
+    (operations.cluster_health_hourly, operations.CLUSTER_HEALTH_SQL), (operations.ingest_to_silver_latency, operations.LATENCY_SQL), (operations.processor_handover_waits, operations.HANDOVER_SQL),
     (provenance.provenance_text_search, provenance.TEXT_SEARCH_SQL), (customers.account_duplicate_pairs, customers.DUPLICATE_PAIRS_SQL),
     (customers.erase_deleted_accounts, customers.ERASED_ACCOUNTS_SQL),
 ], ids=lambda p: getattr(p, "__name__", ""))
@@ -97,18 +99,28 @@ def test_segments_are_stable_groups(spark, data_dir):
     assert (away[np.arange(len(got)), got.segment] <= 1.01 * away.min(axis=1) + 0.001).all()
 
 
-def test_node_health_and_access(spark, folder):
-    from millrace.plans import weblogs
-
-    requests = weblogs.parsed_requests(spark, folder)
-    health = operations.cluster_health_hourly(spark, folder).toPandas()
-    assert not health.duplicated(["node_id", "hour_start"]).any() and health.hour_start.notna().all()
-    assert health.n_requests.sum() == requests.count()
-    assert health.n_server_errors.sum() == requests.filter("status >= 500").count()
-    beats = source_table(spark, folder, "node_heartbeats").select("node_id", "beat_at").distinct()
-    assert health.n_beats.sum() == beats.count()
-    access = operations.group_access_report(spark, folder).toPandas()
-    assert access.n_requests.sum() == requests.count() and not access.duplicated(["access_date", "group_name"]).any()
+def test_access_by_group_equals_mapped_names(spark, folder):
+    """Plain counting, with names mapped by the job that maps identities and by the group rules as regular expressions."""
+    identity = {r.user_name: r.identity for r in weblogs.map_identities(spark, folder).collect()}
+    rules = source_table(spark, folder, "identity_rules").filter("kind = 'group'").orderBy("rule_id").collect()
+    change = {"UPPER": str.upper, "LOWER": str.lower, "NONE": str}
+
+    def group_of(user: str | None) -> str | None:
+        found = re.search(", OU=([^,]+)", user or "")
+        if not found:
+            return None
+        for rule in rules:
+            if re.fullmatch(rule.pattern, found[1]):
+                return change[rule.transform](re.sub(rf"^(?:{rule.pattern})$", re.sub(r"\$(\d)", r"\\\1", rule.replacement), found[1]))
+        return found[1]
+
+    wanted: dict[tuple, list] = {}
+    for r in weblogs.parsed_requests(spark, folder).select(utc_date("ts").alias("day"), "user_name", "status").collect():
+        wanted.setdefault((r.day, group_of(r.user_name)), []).append((r.status, identity.get(r.user_name)))
+    got = {(r.access_date, r.group_name): (r.n_requests, r.n_errors, r.n_users) for r in operations.group_access_report(spark, folder).collect()}
+    assert len({group for _, group in got}) > 1
+    assert got == {key: (len(rows), sum(status >= 400 for status, _ in rows), len({who for _, who in rows if who is not None}))
+                   for key, rows in wanted.items()}
 
 
 def test_expired_archives_are_deleted(spark, data_dir):
