@@ -80,11 +80,10 @@ def duplicate_pairs(accounts: DataFrame, threshold: float = 0.6) -> DataFrame:
                 .filter((F.col("a") < F.col("b")) | ((F.col("a") > F.col("b")) & (F.col("text_a") != F.col("text_b"))))
                 .select(F.least("a", "b").alias("account_a"), F.greatest("a", "b").alias("account_b")))
         found = both if found is None else found.unionByName(both).distinct()
-    known = people.select("account_id", grams("name").alias("name"), grams("email").alias("email"))
     for side in "ab":
-        found = found.join(known.toDF(f"account_{side}", f"name_{side}", f"email_{side}"), f"account_{side}")
-    return found.select("account_a", "account_b", jaccard("name_a", "name_b").alias("name_similarity"),
-                        jaccard("email_a", "email_b").alias("email_similarity"))
+        found = found.join(people.toDF(f"account_{side}", f"name_{side}", f"email_{side}"), f"account_{side}")
+    return found.select("account_a", "account_b", jaccard(grams("name_a"), grams("name_b")).alias("name_similarity"),
+                        jaccard(grams("email_a"), grams("email_b")).alias("email_similarity"))
 
 
 def account_duplicate_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

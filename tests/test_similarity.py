@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from millrace.operators.similarity import similar_texts
+from millrace.operators.similarity import grams, possible_pairs, similar_texts
 from millrace.plans.customers import duplicate_pairs
 
 
@@ -28,6 +28,23 @@ def test_similar_texts_equal_all_pairs(spark, threshold):
     assert len(got) == len(wanted) and {tuple(sorted(r)) for r in got} == wanted
 
 
+def test_short_and_long_texts_meet_usual_ones(spark):
+    pick = random.Random(5)
+    whole = "".join(pick.choice("abcdefgh") for _ in range(70))
+    texts = sorted({whole[i:j] for i in range(0, 12, 3) for j in range(i + 1, 71)})
+    got = similar_texts(spark.createDataFrame([(t,) for t in texts], "t string"), 0.6).collect()
+    wanted = {(a, b) for i, a in enumerate(texts) for b in texts[i + 1:] if alike(a, b) >= 0.6}
+    assert len(got) == len(wanted) and {tuple(sorted(r)) for r in got} == wanted
+
+
+def test_names_of_common_syllables_rarely_meet(spark):
+    pick = random.Random(7)
+    syllables = [a + b for a in "bdfgklmnprst" for b in "aeiou"]
+    names = sorted({" ".join("".join(pick.choices(syllables, k=3)) for _ in range(2)) for _ in range(2000)})
+    known = spark.createDataFrame([*enumerate(names)], "id long, text string").select("id", grams("text").alias("grams"))
+    assert possible_pairs(known, 0.6).count() < len(names)
+
+
 def test_accounts_pair_by_name_or_address(spark):
     rows = [(1, "Anna Müller", "anna@a.test"), (2, " anna müller ", None), (3, "Bob", "ANNA@b.test"), (4, None, "zz@x@a.test"),
             (5, "", "zz@x@b.test"), (6, "Hanna Müller", "other"), (7, "Unlike", "")]
