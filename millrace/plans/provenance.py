@@ -9,6 +9,8 @@ rewrite the stored event table's files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once for each row, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _json_object(text: Column, value_type: str) -> Column:
     """``text`` as a map if it is one JSON object and nothing else.
 
@@ -50,27 +57,30 @@ def _json_object(text: Column, value_type: str) -> Column:
     mark = F.xxhash64(text).cast("string")
     read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"'), mark, F.lit('":""}]')), f"array<map<string,{value_type}>>",
                        {"allowSingleQuotes": "false"})
-    whole = (F.size(read) == 2) & F.map_contains_key(F.get(read, F.lit(1)), mark)
-    return F.when(whole, F.get(read, F.lit(0)))
+    return _once(read, lambda r: F.when((F.size(r) == 2) & F.map_contains_key(F.get(r, F.lit(1)), mark), F.get(r, F.lit(0))))
 
 
 def attributes_all_strings(text: Column) -> Column:
     """True when ``text`` is a JSON object whose values are all strings."""
-    typed = _json_object(text, "variant")
-    return typed.isNotNull() & F.forall(F.map_values(typed), lambda v: F.schema_of_variant(v) == "STRING")
+    return _once(_json_object(text, "variant"), lambda typed: typed.isNotNull() & F.forall(
+        F.map_values(typed), lambda v: F.schema_of_variant(v) == "STRING"))
+
+
+def _last_values(text: Column, max_chars: int) -> Column:
+    """A JSON object of strings as a map; see ``attribute_map``."""
+    def of(m: Column) -> Column:
+        keys = F.map_keys(m)
+        last_only = F.filter(F.map_entries(m), lambda e, i: ~F.array_contains(
+            F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(1))), e["key"])
+            | (i == F.size(keys) - 1))
+        return F.transform_values(F.map_from_entries(last_only), lambda k, v: F.substring(v, 1, max_chars))
+    return _once(_json_object(text, "string"), of)
 
 
 def attribute_map(text: Column, max_chars: int = MAX_ATTRIBUTE_CHARS) -> Column:
     """Parse a JSON object of strings into a map, a repeated key keeping its last
     value, every value cut to its first ``max_chars`` characters; null when invalid."""
-    m = _json_object(text, "string")
-    entries, keys = F.map_entries(m), F.map_keys(m)
-    last_only = F.filter(entries, lambda e, i: ~F.array_contains(
-        F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(1))), e["key"])
-        | (i == F.size(keys) - 1))
-    cut = F.transform_values(F.map_from_entries(last_only),
-                             lambda k, v: F.substring(v, 1, max_chars))
-    return F.when(attributes_all_strings(text), cut)
+    return F.when(attributes_all_strings(text), _last_values(text, max_chars))
 
 
 def validate_events(events: DataFrame, judged_path: str) -> tuple[DataFrame, DataFrame]:
@@ -88,7 +98,7 @@ def validate_events(events: DataFrame, judged_path: str) -> tuple[DataFrame, Dat
     judged = store_and_read(d.withColumn("reasons", reasons), judged_path)
     valid = (judged.filter(F.size("reasons") == 0)
              .withColumn("event_date", utc_date("event_ts"))
-             .withColumn("attributes", attribute_map(F.col("attributes")))
+             .withColumn("attributes", _last_values(F.col("attributes"), MAX_ATTRIBUTE_CHARS))
              .select(*INGESTED_COLUMNS))
     return valid, judged.filter(F.size("reasons") > 0)
 

@@ -221,6 +221,11 @@ def test_attribute_validation(spark):
     assert [r[0] for r in table.select(provenance.attribute_map(F.col("j"))).collect()] == [None] * 7 + [{}, {"a": "x"}]
 
 
+def test_attributes_are_read_once_for_each_kind_of_value(spark):
+    found = spark.createDataFrame([("{}",)], "j string").select(provenance.attribute_map(F.col("j")).alias("m"))
+    assert found._jdf.queryExecution().analyzed().toString().count("from_json(") == 2
+
+
 def test_key_ranges_cover_everything(spark):
     df = spark.createDataFrame([(k,) for k in (None, -5, 0, 3, 7, 10, 99)], "k int")
     preds = key_ranges("k", 0, 10, 3)
