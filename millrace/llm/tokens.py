@@ -20,6 +20,8 @@ import numpy as np
 
 # Distinct pieces a worker remembers before it starts afresh; bounds its memory, not the result.
 REMEMBERED_PIECES = 500_000
+# The same for words without their punctuation, which only help while new pieces are learnt.
+REMEMBERED_PARTS = 50_000
 # Pieces looked up at once, and characters after which a longer text is cut at a word start.
 PIECES_AT_ONCE = 100_000
 SLICE_CHARS = 1_000_000
@@ -175,6 +177,8 @@ class JsonEncoder(TextEncoder):
         """Ids of a part within which the vocabulary makes no further cut before it merges bytes."""
         ids = self.parts.get(part)
         if ids is None:
+            if len(self.parts) >= REMEMBERED_PARTS:
+                self.parts.clear()
             spelled = part.encode().decode("latin-1").translate(self.letters)
             ids = self.parts[part] = [token.id for token in self.model.tokenize(spelled)]
         return ids

@@ -25,6 +25,15 @@ def test_ids_equal_those_of_whole_texts(monkeypatch):
     assert sizes.tolist() == [*map(len, wanted), 0]
 
 
+def test_few_parts_of_words_are_remembered(monkeypatch):
+    encode, words = encoder(default_tokenizer()), [f"{a}{b}{c}" for a in "qxz" for b in "vwy" for c in "jkp"]
+    encode._forget()
+    monkeypatch.setattr(tokens, "REMEMBERED_PARTS", 5)
+    text = " ".join(f"{w}, {w}!" for w in words)
+    assert encode.encode(text).tolist() == encode.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encode.parts) <= 5
+
+
 def test_sentencepiece_ids_equal_those_of_whole_texts(monkeypatch):
     path, pick = default_tokenizer("piece_bpe_32k.model"), random.Random(8)
     whole, encode = SentencePieceProcessor(model_file=path), encoder(path)
