@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.ordering import global_position
 from millrace.session import ensure_checkpoint_dir
 
 # Levels of a search after which they are stored as one table.
@@ -87,6 +88,28 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
             return labels.withColumnRenamed("label", "component")
 
 
+def named_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``connected_components`` for nodes with long names, which the rounds need not move.
+
+    Nodes are numbered in the order of their names, so the smallest number is
+    the smallest name.  Null names belong to no component.  Returns
+    (node, component, size).
+    """
+    linked = edges.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL")
+    names = (nodes.select("node").filter("node IS NOT NULL").unionByName(linked.select(F.col("a").alias("node")))
+             .unionByName(linked.select(F.col("b").alias("node"))).distinct())
+    numbers = _cut(global_position(names, [F.col("node")], "number"))
+    for side in "ab":
+        linked = (linked.join(numbers.withColumnRenamed("node", side), side)
+                  .drop(side).withColumnRenamed("number", side))
+    labels = connected_components(linked, numbers.select(F.col("number").alias("node")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    heads = (sizes.join(numbers, sizes["component"] == numbers["number"])
+             .select(F.col("component").alias("head"), F.col("node").alias("component"), "size"))
+    return (labels.select(F.col("node").alias("number"), F.col("component").alias("head"))
+            .join(heads, "head").join(numbers, "number").select("node", "component", "size"))
+
+
 def heaviest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The heaviest path that starts at each node of an acyclic graph, as its next node.
 

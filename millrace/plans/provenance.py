@@ -255,11 +255,8 @@ def lineage_components(spark: SparkSession, source_dir: str) -> DataFrame:
     ev = _events(spark, source_dir)
     edges = lineage_edges(ev).select(F.col("parent").alias("a"), F.col("child").alias("b"))
     nodes = ev.select(F.col("flowfile_uuid").alias("node"))
-    labels = graph.connected_components(edges, nodes)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return (labels.join(sizes, "component")
-            .select(F.col("node").alias("flowfile_uuid"), F.col("component").alias("component_id"),
-                    "component_size"))
+    return graph.named_components(edges, nodes).select(
+        F.col("node").alias("flowfile_uuid"), F.col("component").alias("component_id"), F.col("size").alias("component_size"))
 
 
 def flow_end_to_end_latency(spark: SparkSession, source_dir: str) -> DataFrame:

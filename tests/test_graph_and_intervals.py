@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from millrace.operators import graph
 from millrace.operators.graph import heaviest_paths
 from millrace.operators.intervals import overlapping_pairs
 
@@ -55,3 +56,13 @@ def test_overlaps_equal_comparing_all_pairs(spark):
     assert len(got) == len(set(got)) and set(got) == wanted
     plan = met._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_components_by_name_move_numbers_only(spark, monkeypatch):
+    moved, plain = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda e, n: moved.extend(e.dtypes + n.dtypes) or plain(e, n))
+    links = spark.createDataFrame([("é", "z"), ("z", "y"), ("b", "b"), ("lost", None), ("é", "z")], "a string, b string")
+    nodes = spark.createDataFrame([("z",), ("alone",), (None,), ("alone",)], "node string")
+    assert sorted(map(tuple, graph.named_components(links, nodes).collect())) == [
+        ("alone", "alone", 1), ("b", "b", 1), ("y", "y", 3), ("z", "y", 3), ("é", "y", 3)]
+    assert {kind for _, kind in moved} == {"bigint"}
