@@ -60,47 +60,59 @@ def _json_object(text: Column, value_type: str) -> Column:
     return _once(read, lambda r: F.when((F.size(r) == 2) & F.map_contains_key(F.get(r, F.lit(1)), mark), F.get(r, F.lit(0))))
 
 
+def _all_strings(typed: Column) -> Column:
+    return typed.isNotNull() & F.forall(F.map_values(typed), lambda v: F.schema_of_variant(v) == "STRING")
+
+
 def attributes_all_strings(text: Column) -> Column:
     """True when ``text`` is a JSON object whose values are all strings."""
-    return _once(_json_object(text, "variant"), lambda typed: typed.isNotNull() & F.forall(
-        F.map_values(typed), lambda v: F.schema_of_variant(v) == "STRING"))
+    return _once(_json_object(text, "variant"), _all_strings)
 
 
-def _last_values(text: Column, max_chars: int) -> Column:
-    """A JSON object of strings as a map; see ``attribute_map``."""
-    def of(m: Column) -> Column:
-        keys = F.map_keys(m)
-        last_only = F.filter(F.map_entries(m), lambda e, i: ~F.array_contains(
-            F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(1))), e["key"])
-            | (i == F.size(keys) - 1))
-        return F.transform_values(F.map_from_entries(last_only), lambda k, v: F.substring(v, 1, max_chars))
-    return _once(_json_object(text, "string"), of)
+def _last_values(attributes: Column, max_chars: int, text_of: Callable[[Column], Column] = lambda v: v) -> Column:
+    """A map with each key once, keeping its last value, as cut text; see ``attribute_map``."""
+    keys = F.map_keys(attributes)
+    last_only = F.filter(F.map_entries(attributes), lambda e, i: ~F.array_contains(
+        F.slice(keys, i + 2, F.greatest(F.size(keys) - i - 1, F.lit(1))), e["key"])
+        | (i == F.size(keys) - 1))
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.transform_values(F.when(repeats, F.map_from_entries(last_only)).otherwise(attributes),
+                              lambda k, v: F.substring(text_of(v), 1, max_chars))
 
 
 def attribute_map(text: Column, max_chars: int = MAX_ATTRIBUTE_CHARS) -> Column:
     """Parse a JSON object of strings into a map, a repeated key keeping its last
     value, every value cut to its first ``max_chars`` characters; null when invalid."""
-    return F.when(attributes_all_strings(text), _last_values(text, max_chars))
+    return F.when(attributes_all_strings(text),
+                  _once(_json_object(text, "string"), lambda m: _last_values(m, max_chars)))
+
+
+def attribute_map_at_once(text: Column, max_chars: int = MAX_ATTRIBUTE_CHARS) -> Column:
+    """``attribute_map`` for whole tables: the text is parsed once, for the check and the values."""
+    return _once(_json_object(text, "variant"), lambda typed: F.when(
+        _all_strings(typed), _last_values(typed, max_chars, lambda v: F.try_variant_get(v, "$", "string"))))
 
 
 def validate_events(events: DataFrame, judged_path: str) -> tuple[DataFrame, DataFrame]:
     """(valid events with parsed attributes and event_date, quarantine with reasons).
 
     The judged events are stored once under ``judged_path`` and then split.
+    Valid ones are stored with their parsed attributes, others with the text.
     """
-    d = distinct_events(events)
+    d = distinct_events(events).withColumn("parsed", attribute_map_at_once(F.col("attributes")))
     checks = [
         (F.col("event_ts").isNull(), "event_ts"),
         (~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False)), "event_type"),
-        (~F.coalesce(attributes_all_strings(F.col("attributes")), F.lit(False)), "attributes"),
+        (F.col("parsed").isNull(), "attributes"),
     ]
     reasons = F.array_compact(F.array(*[F.when(bad, F.lit(label)) for bad, label in checks]))
-    judged = store_and_read(d.withColumn("reasons", reasons), judged_path)
+    judged = store_and_read(d.withColumn("reasons", reasons)
+                            .withColumn("attributes", F.when(F.size("reasons") > 0, F.col("attributes"))), judged_path)
     valid = (judged.filter(F.size("reasons") == 0)
              .withColumn("event_date", utc_date("event_ts"))
-             .withColumn("attributes", _last_values(F.col("attributes"), MAX_ATTRIBUTE_CHARS))
+             .withColumn("attributes", F.col("parsed"))
              .select(*INGESTED_COLUMNS))
-    return valid, judged.filter(F.size("reasons") > 0)
+    return valid, judged.filter(F.size("reasons") > 0).drop("parsed")
 
 
 def search(events: DataFrame, start: Column, end: Column, **fields: str) -> DataFrame:
@@ -126,9 +138,8 @@ def lineage_edges(events: DataFrame) -> DataFrame:
 
 
 def processor_days(events: DataFrame) -> DataFrame:
-    """Events, flowfiles, bytes and drops per processor and UTC day."""
-    return (distinct_events(events)
-            .groupBy("processor_id", utc_date("event_ts").alias("event_date"))
+    """Events, flowfiles, bytes and drops per processor and UTC day; each event must come once."""
+    return (events.groupBy("processor_id", utc_date("event_ts").alias("event_date"))
             .agg(F.min("component_type").alias("component_type"),
                  F.count(F.lit(1)).alias("n_events"),
                  F.count_distinct("flowfile_uuid").alias("n_flowfiles"),
@@ -232,7 +243,7 @@ def provenance_text_search(spark: SparkSession, source_dir: str, start: str = "2
 
 def processor_daily_throughput(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per processor and day: events, flowfiles, bytes and drops."""
-    return processor_days(_events(spark, source_dir))
+    return processor_days(distinct_events(_events(spark, source_dir)))
 
 
 def retention_select(spark: SparkSession, source_dir: str, now: str = "2026-04-01 00:00:00") -> DataFrame:

@@ -44,31 +44,37 @@ def parse_request_lines(lines: DataFrame) -> DataFrame:
 
 def parse_request_fields(d: DataFrame) -> DataFrame:
     """Parse every request line as it comes (no de-duplication); see ``parse_request_lines``."""
-    g = {name: F.regexp_extract("line", REQUEST_LINE, i + 1) for i, name in enumerate(REQUEST_FIELDS)}
-    ts = F.try_to_timestamp(g["time"], F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
-    status = g["status"].try_cast("int")
-    nbytes = g["bytes"].try_cast("bigint")
-    ok = F.col("line").rlike(REQUEST_LINE) & ts.isNotNull() & status.isNotNull() & nbytes.isNotNull()
+    # The line is matched once, with a mark between its fields: the line's hash, which the line itself can't hold.
+    # Each step names what the next one uses more than once, so that nothing is computed again for every column.
+    marked = d.select("file_name", "line_no", "line", F.concat(F.lit("<"), F.hex(F.xxhash64("line")), F.lit(">")).alias("_mark"))
+    between = F.concat_ws("", *[c for i in range(len(REQUEST_FIELDS)) for c in (F.lit(f"${i + 1}"), F.col("_mark"))])
+    split = marked.select("file_name", "line_no", F.split(F.regexp_replace("line", F.lit(REQUEST_LINE), between), F.col("_mark"), -1).alias("_all"))
+    # One piece, the line itself, if it doesn't match; it has no second field and so no time.
+    fields = split.select("file_name", "line_no", *[F.get("_all", F.lit(i)).alias(f"_{name}") for i, name in enumerate(REQUEST_FIELDS)])
+    g = {name: F.col(f"_{name}") for name in REQUEST_FIELDS}
+    typed = fields.select("*", F.try_to_timestamp(g["time"], F.lit("dd/MMM/yyyy:HH:mm:ss Z")).alias("_ts"),
+                          g["status"].try_cast("int").alias("_code"), g["bytes"].try_cast("bigint").alias("_size"))
+    ok = F.col("_ts").isNotNull() & F.col("_code").isNotNull() & F.col("_size").isNotNull()
     req = g["request"]
-    has_space = F.instr(req, " ") > 0
-    two_spaces = req.rlike(r"(?s)^[^ ]* .* [^ ]*\z")
+    method, protocol = F.substring_index(req, " ", 1), F.substring_index(req, " ", -1)
+    path_length = F.length(req) - F.length(method) - F.length(protocol) - 2  # below 0 without a second space
 
     def keep(c: Column) -> Column:
         return F.when(ok, c)
 
-    return d.select(
+    return typed.select(
         "file_name", "line_no",
         keep(g["client"]).alias("client"),
         keep(F.when(g["user"] != "-", g["user"])).alias("user_name"),
-        keep(ts).alias("ts"),
-        keep(F.regexp_extract(req, "^([^ ]*)", 1)).alias("method"),
-        keep(F.when(two_spaces, F.regexp_extract(req, r"(?s)^[^ ]* (.*) [^ ]*\z", 1))).alias("path"),
-        keep(F.when(has_space, F.regexp_extract(req, r" ([^ ]*)\z", 1))).alias("protocol"),
-        keep(status).alias("status"),
-        keep(nbytes).alias("bytes"),
+        keep(F.col("_ts")).alias("ts"),
+        keep(method).alias("method"),
+        keep(F.when(path_length >= 0, F.substring(req, F.length(method) + 2, path_length))).alias("path"),
+        keep(F.when(F.instr(req, " ") > 0, protocol)).alias("protocol"),
+        keep(F.col("_code")).alias("status"),
+        keep(F.col("_size")).alias("bytes"),
         keep(F.when(g["referrer"] != "-", g["referrer"])).alias("referrer"),
         keep(g["agent"]).alias("agent"),
-        F.coalesce(ok, F.lit(False)).alias("parsed"))
+        ok.alias("parsed"))
 
 
 def parsed_requests(spark: SparkSession, source_dir: str) -> DataFrame:

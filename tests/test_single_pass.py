@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from millrace.plans import sales
+from pyspark.sql import functions as F
+
+from millrace.plans import provenance, sales, weblogs
 
 LINES = ("order_id long, line_no int, product_id long, quantity string, unit_price string, discount string, "
          "_source string, _batch_id long, _landed_at timestamp")
+EVENTS = ("event_id long, event_ts timestamp, event_type string, flowfile_uuid string, parent_uuids array<string>, "
+          "filename string, transit_uri string, processor_id string, component_type string, "
+          "alternate_identifier_uri string, relationship string, details string, file_size long, "
+          "lineage_start_ts timestamp, attributes string")
+
 
 def _landed(second: int) -> dt.datetime:
     return dt.datetime(2026, 3, 1, 6, 0, second, tzinfo=dt.timezone.utc)
@@ -27,3 +34,31 @@ def test_latest_lines_take_one_sort_and_no_table_of_seen_rows(spark):
     assert [(r.order_id, r.reasons) for r in quarantined.collect()] == [(3, ["quantity"])]
     plan = accepted._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in plan and "Join" not in plan
+
+
+def test_request_lines_are_matched_once(spark):
+    # Made-up log lines; one holds what a replacement could take for a reference to a group.
+    head = "10.0.0.1 - ana [01/Mar/2026:01:00:20 +0100]"
+    lines = [f'{head} "GET /a b HTTP/1.1" 200 5 "-" "x$1 \\2"', f'{head} "GET /a" 200 5 "r" ""', f'{head} "GET" 200 5 "r" "x"',
+             f'{head} "GET /a HTTP/1.1" 99999999999 5 "r" "x"', "no request", "", None]
+    parsed = weblogs.parse_request_fields(spark.createDataFrame([("f", i, t) for i, t in enumerate(lines)],
+                                                                "file_name string, line_no long, line string"))
+    got = {r.line_no: r for r in parsed.withColumn("second", F.unix_seconds("ts")).collect()}
+    assert [got[i].parsed for i in range(7)] == [True] * 3 + [False] * 4
+    assert [(got[i].method, got[i].path, got[i].protocol) for i in range(4)] == [
+        ("GET", "/a b", "HTTP/1.1"), ("GET", None, "/a"), ("GET", None, None), (None, None, None)]
+    assert (got[0].client, got[0].user_name, got[0].referrer, got[0].agent) == ("10.0.0.1", "ana", None, "x$1 \\2")
+    assert got[0].second == int(dt.datetime(2026, 3, 1, 0, 0, 20, tzinfo=dt.timezone.utc).timestamp())
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("regexp") + plan.count("rlike") == 1
+
+
+def test_stored_events_keep_their_parsed_attributes(spark, tmp_path):
+    texts = ['{"a":"x","b":"1","a":"z"}', '{"a":1}', None, '{"a":"' + "é" * 70000 + '"}', '{}']
+    rows = [(i, _landed(i), "SEND" if i < 4 else "NONE", "u", [], "f", None, "p", "c", None, None, None, 1, _landed(0), t)
+            for i, t in enumerate(texts)]
+    valid, quarantine = provenance.validate_events(spark.createDataFrame(rows, EVENTS), str(tmp_path / "judged"))
+    assert {r.event_id: r.attributes for r in valid.collect()} == {0: {"a": "z", "b": "1"}, 3: {"a": "é" * 65536}}
+    assert {r.event_id: (r.reasons, r.attributes) for r in quarantine.collect()} == {
+        1: (["attributes"], '{"a":1}'), 2: (["attributes"], None), 4: (["event_type"], "{}")}
+    assert "from_json" not in valid._jdf.queryExecution().analyzed().toString()
