@@ -62,3 +62,15 @@ def test_stored_events_keep_their_parsed_attributes(spark, tmp_path):
     assert {r.event_id: (r.reasons, r.attributes) for r in quarantine.collect()} == {
         1: (["attributes"], '{"a":1}'), 2: (["attributes"], None), 4: (["event_type"], "{}")}
     assert "from_json" not in valid._jdf.queryExecution().analyzed().toString()
+
+
+def test_changed_groups_come_from_one_count_of_both_states(spark):
+    old = spark.createDataFrame([(1, "DE", 2026, "EUR", 1), (1, "DE", 2026, "EUR", 1), (2, None, 2026, "EUR", 5), (3, "FR", 2026, "EUR", 7)],
+                                "order_id long, country_code string, order_year int, currency string, revenue int").selectExpr(
+        "order_id", "country_code", "order_year", "currency", "cast(revenue as decimal(30,6)) revenue")
+    new = old.filter("order_id = 3").unionByName(old.filter("order_id = 1").limit(1))
+    # One of two equal lines went, the group without a country lost its only line, and France is copied as it was.
+    gold = sales.gold_revenue(old).withColumn("n_orders", F.when(F.col("country_code") == "FR", 99).otherwise(F.col("n_orders")))
+    found = sales.changed_group_refresh(gold, old, new, old.select("order_id").distinct())
+    assert sorted((r.country_code, r.n_lines, r.n_orders, int(r.revenue)) for r in found.collect()) == [("DE", 1, 1, 1), ("FR", 1, 99, 7)]
+    assert "Except" not in found._jdf.queryExecution().analyzed().toString()
