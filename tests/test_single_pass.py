@@ -74,3 +74,32 @@ def test_changed_groups_come_from_one_count_of_both_states(spark):
     found = sales.changed_group_refresh(gold, old, new, old.select("order_id").distinct())
     assert sorted((r.country_code, r.n_lines, r.n_orders, int(r.revenue)) for r in found.collect()) == [("DE", 1, 1, 1), ("FR", 1, 99, 7)]
     assert "Except" not in found._jdf.queryExecution().analyzed().toString()
+
+
+def test_tasks_get_few_lines_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 100, raising=False)
+    lines = spark.range(2000).selectExpr("id order_id", "1 line_no", "id product_id", "'1' quantity", "'2.00' unit_price", "null discount",
+                                         "'s' _source", "1L _batch_id", "timestamp'2026-03-01' _landed_at")
+    tasks = sales.clean_lines(lines)[0].groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) < 200
+
+
+def test_cube_counts_orders_without_a_table_of_them_in_every_grouping(spark):
+    # Order 1 has two countries, as if its account came twice; order 3 lacks keys.
+    rows = [(1, "EUR", "DE", "toys", 2026), (1, "EUR", "DE", "toys", 2026), (1, "EUR", "DE", "books", 2026), (1, "EUR", "FR", "toys", 2026),
+            (1, "EUR", "FR", "books", 2026), (2, "EUR", "DE", "toys", 2025), (3, "EUR", None, None, 2026), (3, "EUR", None, "toys", 2026),
+            (4, "USD", "DE", "toys", 2026), (5, "USD", "DE", None, None)]
+    lines = spark.createDataFrame(rows, "order_id long, currency string, country_code string, category string, order_year int").withColumn(
+        "revenue", F.lit("1.5").cast("decimal(30,6)"))
+    cube = sales.cube_revenue(lines)
+    wanted = []
+    for grouping in range(8):
+        kept = [True, not grouping & 4, not grouping & 2, not grouping & 1]
+        groups = {}
+        for order, *keys in rows:
+            if keys[3]:
+                groups.setdefault(tuple(k if keep else None for k, keep in zip(keys, kept)), []).append(order)
+        wanted += [(k[0], grouping, *k[1:], len(g), len(set(g)), len(g) * 1.5) for k, g in groups.items()]
+    assert sorted(map(str, wanted)) == sorted(str((*r[:-1], float(r.revenue))) for r in cube.collect())
+    plan = cube._jdf.queryExecution().sparkPlan().toString()
+    assert not any("spark_grouping_id" in keys.partition("]")[0] and "order_id" in keys.partition("]")[0] for keys in plan.split("keys=[")[1:])
