@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from millrace.plans import provenance, sales, weblogs
+from millrace.streaming import jobs
 
 LINES = ("order_id long, line_no int, product_id long, quantity string, unit_price string, discount string, "
          "_source string, _batch_id long, _landed_at timestamp")
@@ -84,6 +85,19 @@ def test_tasks_get_few_lines_of_a_large_table(spark, monkeypatch):
     assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) < 200
 
 
+def test_lines_of_selected_orders_are_dealt_anew(spark, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 1000, raising=False)
+    orders = spark.range(2000).selectExpr("id order_id", "1L account_id", "'open' order_status", "'2026-03-01 00:00:00' order_ts", "'2.00' total_price",
+                                          "'EUR' currency", "'s' store_code", "timestamp'2026-03-01' updated_at", "1L _batch_id",
+                                          "timestamp'2026-03-01' _landed_at")
+    lines = orders.selectExpr("order_id", "1 line_no", "1L product_id", "'1' quantity", "'2.00' unit_price", "null discount", "'s' _source",
+                              "_batch_id", "_landed_at").join(orders.select("order_id").hint("merge"), "order_id", "left_semi")
+    accounts = spark.sql("select 1L account_id, 'DE' country_code, 'home' segment")
+    shares = jobs.order_contributions(orders, lines, accounts, spark.sql("select 1L product_id, 'b' brand, 'toys' category"))
+    assert jobs.gold_from_contributions(shares).first()[:5] == ("DE", 2026, "EUR", 2000, 2000)
+    assert "REPARTITION_BY_NUM" in shares._jdf.queryExecution().executedPlan().toString()
+
+
 def test_cube_counts_orders_without_a_table_of_them_in_every_grouping(spark):
     # Order 1 has two countries, as if its account came twice; order 3 lacks keys.
     rows = [(1, "EUR", "DE", "toys", 2026), (1, "EUR", "DE", "toys", 2026), (1, "EUR", "DE", "books", 2026), (1, "EUR", "FR", "toys", 2026),
