Sum request sessions without joins

Symptom: request_sessions shuffled many times what it read and parsed every log line four times.
Evidence: For 398,011 log lines it shuffled 142 MB. Marking each row's session took joins with summaries of the same rows, and each branch of these joins parsed and shuffled the lines again.
Fix: Requests are grouped into sessions within each hour and summed up there. The few parts that each client and user have left are then put together. Row by row, sessions are marked as before where other reports need them.
Effect: at 1 GB of input CPU 1668 -> 443 s, shuffle 1.52 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 41 -> 23 s, peak JVM execution memory of a task 277 -> 168 MB; at 6 GB of input CPU 8851 -> 1422 s, shuffle 8.89 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 130 -> 43 s, peak JVM execution memory of a task 638 -> 805 MB; with hot keys, at 1 GB of input CPU 1777 -> 408 s, shuffle 1.52 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 277 -> 168 MB.

@@ -8,13 +8,17 @@ of a bucket it comes from a per-bucket summary (one row per key and
 bucket) carried forward over the key's buckets.  The session start is
 carried the same way.  Keys are packed into one struct column so that null
 key values form ordinary groups in windows and joins alike.
+
+Where only sums over each session are wanted, ``session_totals`` needs no join:
+the parts of sessions within a bucket are summed up first, and then the few
+parts of each key are put together.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.timeparts import MICROS_PER_HOUR
@@ -29,12 +33,16 @@ def _bucketed(df: DataFrame, keys: Sequence[str], ts: str, bucket_micros: int) -
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], ts: str,
-                  bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+                  bucket_micros: int | None = MICROS_PER_HOUR, until: str | None = None) -> DataFrame:
     """Add ``_prev_ts``: the key's previous event time (null for its first event).
 
     Rows tied on time are ordered arbitrarily among themselves, so a tied
-    row's previous time equals its own.
+    row's previous time equals its own.  Without ``bucket_micros`` one window
+    takes all rows of a key, which must be few; their events may then last, each
+    ``until`` a time before the next one begins.
     """
+    if bucket_micros is None:
+        return df.withColumn("_prev_ts", F.lag(until or ts).over(Window.partitionBy(*keys).orderBy(ts)))
     b = _bucketed(df, keys, ts, bucket_micros)
     in_bucket = Window.partitionBy(KEY, BUCKET).orderBy(ts)
     summary = b.groupBy(KEY, BUCKET).agg(F.max(ts).alias("_bmax"))
@@ -47,16 +55,21 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str,
 
 
 def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
-               bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+               bucket_micros: int | None = MICROS_PER_HOUR, until: str | None = None) -> DataFrame:
     """Add ``session_start``: a new session starts when the gap exceeds ``gap_seconds``.
 
-    A gap of exactly ``gap_seconds`` continues the session.
+    A gap of exactly ``gap_seconds`` continues the session.  ``bucket_micros`` and
+    ``until`` as in ``with_previous``.
     """
-    p = with_previous(df, keys, ts, bucket_micros)
+    p = with_previous(df, keys, ts, bucket_micros, until)
     gap_micros = int(round(gap_seconds * 1_000_000))
     starts = p.withColumn("_start", F.when(
         F.col("_prev_ts").isNull()
         | (F.unix_micros(F.col(ts)) - F.unix_micros("_prev_ts") > gap_micros), F.col(ts)))
+    if bucket_micros is None:
+        # The latest start so far; rows tied on time share it, whichever of them comes first.
+        latest = F.max("_start").over(Window.partitionBy(*keys).orderBy(ts))
+        return starts.withColumn("session_start", latest).drop("_start", "_prev_ts")
     in_bucket = (Window.partitionBy(KEY, BUCKET).orderBy(ts, F.col("_start").asc_nulls_last())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     summary = starts.groupBy(KEY, BUCKET).agg(F.max("_start").alias("_blast"))
@@ -69,6 +82,22 @@ def sessionize(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float,
             .drop("_last_in", "_carry", "_start", "_prev_ts", KEY, BUCKET))
 
 
+def session_totals(df: DataFrame, keys: Sequence[str], ts: str, gap_seconds: float, sums: Mapping[str, Column],
+                   bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
+    """One row per session of ``sessionize``: keys, ``session_start``, ``session_end`` and ``sums`` over its rows.
+
+    Every row is shuffled once, by key and bucket.  A bucket leaves no more
+    parts of sessions than gaps fit into it, so a busy key has few of them.
+    """
+    rows = df.select(*keys, ts, *[c.alias(name) for name, c in sums.items()],
+                     F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)).alias(BUCKET))
+    added = [F.sum(name).alias(name) for name in sums]
+    parts = (sessionize(rows, [*keys, BUCKET], ts, gap_seconds, bucket_micros=None)
+             .groupBy(*keys, BUCKET, F.col("session_start").alias("_from")).agg(F.max(ts).alias("_until"), *added))
+    return (sessionize(parts, keys, "_from", gap_seconds, bucket_micros=None, until="_until")
+            .groupBy(*keys, "session_start").agg(F.max("_until").alias("session_end"), *added))
+
+
 def gaps(df: DataFrame, keys: Sequence[str], ts: str, min_gap_seconds: float,
          bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """Consecutive events of a key more than ``min_gap_seconds`` apart.

@@ -84,10 +84,8 @@ def parsed_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def request_sessions_of(requests: DataFrame) -> DataFrame:
     """Sessions per (client, user): a gap over 30 minutes starts a new one."""
-    s = sessions.sessionize(requests, ["client", "user_name"], "ts", SESSION_GAP_SECONDS)
-    return s.groupBy("client", "user_name", "session_start").agg(
-        F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_requests"),
-        F.sum("bytes").alias("total_bytes"), F.count_if(F.col("status") >= 400).alias("n_errors"))
+    return sessions.session_totals(requests, ["client", "user_name"], "ts", SESSION_GAP_SECONDS, {
+        "n_requests": F.lit(1), "total_bytes": F.col("bytes"), "n_errors": (F.col("status") >= 400).cast("int")})
 
 
 def error_rates(requests: DataFrame) -> DataFrame:

@@ -109,6 +109,28 @@ def test_sessions_treat_null_user_as_a_group(spark):
     assert len([r for r in got if r[0] == "u"]) == 2
 
 
+def test_session_totals_equal_sums_over_sessionized_rows(spark):
+    """With ties, null keys and values, gaps of exactly the limit and sessions over several buckets."""
+    seconds = [0, 0, 50, 90, 91, 131, 172, 172, 212, 400, 3600, 3639, 3680]
+    rows = [(client, user, at(s + shift), s if s % 4 else None) for client, user, shift in (("c", None, 0), ("c", "u", 7), (None, None, 31), ("d", "u", 55))
+            for s in seconds for _ in range(2 if client == "d" else 1)]
+    df = spark.createDataFrame(rows, "client string, user_name string, ts timestamp, bytes long")
+    keys = ["client", "user_name"]
+    for bucket in (60_000_000, 7_000_000, 3_600_000_000):
+        totals = sessions.session_totals(df, keys, "ts", 40.0, {"n": F.lit(1), "bytes": F.col("bytes")}, bucket_micros=bucket)
+        wanted = (sessions.sessionize(df, keys, "ts", 40.0).groupBy(*keys, "session_start")
+                  .agg(F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")))
+        assert totals.schema.simpleString() == wanted.schema.simpleString()
+        assert sorted(map(str, totals.collect())) == sorted(map(str, wanted.collect()))
+
+
+def test_request_sessions_shuffle_rows_once(spark):
+    # made-up requests for the test
+    df = spark.createDataFrame([("c", "u", at(0), 200, 5)], "client string, user_name string, ts timestamp, status int, bytes long")
+    plan = weblogs.request_sessions_of(df)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 def test_lineage_cycle_and_components(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "parent string, child string")
     roots = spark.createDataFrame([("a",)], "node string")
